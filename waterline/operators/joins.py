@@ -1,0 +1,28 @@
+"""Joining readings to dimension tables.
+
+Dimension sides (devices, contracts, schedules, baselines) are small next to
+the readings, but at cluster scale their size is not fixed. A dimension is
+broadcast only after its row count is checked against a limit; beyond it the
+join is a shuffle join, and adaptive execution splits skewed key partitions
+(for example a campus location holding a large share of all readings).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waterline import config
+
+
+def fits_broadcast(dim: DataFrame, row_limit: int = config.BROADCAST_ROW_LIMIT) -> bool:
+    """True when the dimension has at most ``row_limit`` rows (checked with a bounded count)."""
+    return dim.limit(row_limit + 1).count() <= row_limit
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   row_limit: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact side to a dimension, broadcasting the dimension only when it is small."""
+    if fits_broadcast(dim, row_limit):
+        return facts.join(F.broadcast(dim), on=on, how=how)
+    return facts.join(dim, on=on, how=how)
