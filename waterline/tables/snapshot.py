@@ -57,7 +57,14 @@ class SnapshotTable:
         self.time_col = time_col
 
     # ---------------------------------------------------------------- commits
+    def _exists(self, path: str) -> bool:
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
+
     def _commits(self) -> DataFrame | None:
+        if not self._exists(f"{self.root}/_commits"):
+            return None
         try:
             return self.spark.read.schema(
                 T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("v", T.LongType())])
