@@ -1,0 +1,95 @@
+"""Bounded-memory summaries: frequent items, distinct counts and quantiles.
+
+Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
+Greenwald-Khanna aggregates, which combine partial sketches map-side.
+Frequent items use mergeable Misra-Gries summaries: every task summarises its
+rows in at most ``k`` counters, and the summaries are merged in a tree of
+bounded groups, so no task ever holds more than ``fanout * k`` counters.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("sid", T.LongType()),
+    T.StructField("item", T.LongType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("total", T.LongType()),
+])
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _summarise(column: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            total += len(values)
+            merged = counts.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
+            counts = _shrink(merged, k)
+        rows = pd.DataFrame({"sid": 0, "item": counts.index.astype("int64"),
+                             "count": counts.values.astype("int64"), "total": 0})
+        totals = pd.DataFrame({"sid": [0], "item": [None], "count": [0], "total": [total]})
+        yield pd.concat([rows, totals], ignore_index=True).astype(
+            {"sid": "int64", "count": "int64", "total": "int64", "item": "Int64"})
+    return run
+
+
+def _merge(k: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        items = group[group["item"].notna()]
+        counts = _shrink(items.groupby("item")["count"].sum(), k)
+        total = int(group["total"].sum())
+        sid = int(group["sid"].iloc[0])
+        rows = pd.DataFrame({"sid": sid, "item": counts.index.astype("int64"),
+                             "count": counts.values.astype("int64"), "total": 0})
+        totals = pd.DataFrame({"sid": [sid], "item": [None], "count": [0], "total": [total]})
+        return pd.concat([rows, totals], ignore_index=True).astype(
+            {"sid": "int64", "count": "int64", "total": "int64", "item": "Int64"})
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 2000, fanout: int = 32) -> DataFrame:
+    """Misra-Gries counters of a bigint column: ``item``, ``count`` (an undercount by at most
+    ``total / (k + 1)``) and ``total`` (non-NULL rows), from one pass over the rows."""
+    level = (df.select(column).mapInPandas(_summarise(column, k), SUMMARY_SCHEMA)
+             .withColumn("sid", F.spark_partition_id().cast("long")))
+    groups = df.rdd.getNumPartitions()
+    while groups > 1:
+        groups = math.ceil(groups / fanout)
+        level = (level.withColumn("sid", F.floor(F.col("sid") / fanout).cast("long"))
+                 .groupBy("sid").applyInPandas(_merge(k), SUMMARY_SCHEMA))
+    if df.rdd.getNumPartitions() <= 1:
+        level = level.groupBy("sid").applyInPandas(_merge(k), SUMMARY_SCHEMA)
+    totals = level.where(F.col("item").isNull()).select("sid", "total")
+    return level.where(F.col("item").isNotNull()).select("sid", "item", "count").join(totals, "sid")
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Values holding at least ``share`` of the non-NULL rows, within ``1/(k+1)`` of the rows.
+
+    Reported when the counter's upper bound reaches the share, so no value at
+    or above it is missed; ``est_rows`` is the counter plus half its error bound.
+    """
+    summary = frequent_items(df, column, k)
+    err = F.col("total") / F.lit(k + 1)
+    est = F.round(F.col("count") + err / 2).cast("long")
+    return (summary.where(F.col("count") + err >= F.lit(share) * F.col("total"))
+            .select(F.col("item").alias(column), est.alias("est_rows"),
+                    (est / F.col("total")).alias("share")))
