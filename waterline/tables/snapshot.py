@@ -48,8 +48,11 @@ class SnapshotTable:
     """A table at ``root`` with ``schema``; partitioned by feed and day when ``partitioned``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partitioned: bool = True,
-                 feed_col: str = "feed", time_col: str = "reading_datetime"):
+                 feed_col: str = "feed", time_col: str = "reading_datetime",
+                 sort_by: tuple[str, ...] | None = None):
         self.spark = spark
+        self.sort_by = list(sort_by) if sort_by else [
+            c for c in ("headend_meter_id", "meter_id") if c in schema.fieldNames()][:1] + [time_col]
         self.root = root.rstrip("/")
         self.schema = schema
         self.partitioned = partitioned
@@ -126,7 +129,7 @@ class SnapshotTable:
             (rows.withColumn("p_feed", F.col(self.feed_col))
              .withColumn("p_day", F.to_date(self.time_col))
              .repartition("p_feed", "p_day")
-             .sortWithinPartitions("p_feed", "p_day", "headend_meter_id", self.time_col)
+             .sortWithinPartitions("p_feed", "p_day", *self.sort_by)
              .write.partitionBy("p_feed", "p_day").parquet(data_dir))
         else:
             rows.write.parquet(data_dir)
@@ -223,6 +226,21 @@ class SnapshotTable:
         kept_rows = self._read_paths(self._paths(touched)).where(~in_range)
         return self.commit(fresh.unionByName(kept_rows), replaced=affected)
 
+    def upsert(self, feed: str, keys: DataFrame, rows: DataFrame,
+               key_cols: tuple[str, ...] = ("headend_meter_id", "reading_datetime")) -> CommitResult:
+        """Replace one feed's rows whose key is in ``keys`` with ``rows`` (whose keys lie in ``keys``).
+
+        Only the day partitions of those keys are rewritten.
+        """
+        days = [r[0] for r in keys.select(F.to_date(self.time_col)).distinct().collect()]
+        if not days:
+            return CommitResult(self.version(), 0, False)
+        affected = (F.col("p_feed") == feed) & F.col("p_day").isin(days)
+        touched = self.manifest().where(affected)
+        old = self._read_paths(self._paths(touched)).join(keys.select(*key_cols).distinct(),
+                                                          list(key_cols), "left_anti")
+        return self.commit(old.unionByName(rows.select(*old.columns)), replaced=affected)
+
     def purge(self, cutoff: dt.datetime, cadence: int | None = None) -> CommitResult:
         """Drop day partitions before ``cutoff`` and, with ``cadence``, rows of another interval.
 
