@@ -1,4 +1,4 @@
-"""Reference-data jobs: point-in-time snapshots, enrichment, quarantines and key checks."""
+"""Master-data jobs: point-in-time snapshots, enrichment, quarantines and key checks."""
 
 from __future__ import annotations
 
