@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waterline.schemas import INPUT_SCHEMAS
 from waterline.session import work_path
 from waterline.sources.tables import Tables
 
-CSV_OPTIONS = {
-    "header": "true", "quoteAll": "true", "escape": '"', "nullValue": "", "emptyValue": '""',
-    "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",
-}
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+                "nullValue": "\u0000", "emptyValue": "", "timestampNTZFormat": TIME_FORMAT, "timestampFormat": TIME_FORMAT,
+                "dateFormat": "yyyy-MM-dd"}
 
 
 def unqualified(df: DataFrame) -> DataFrame:
@@ -26,14 +28,47 @@ def run_sql(spark: SparkSession, root: str, text: str, tables=tuple(INPUT_SCHEMA
     return unqualified(spark.sql(text))
 
 
+def _quoted(df: DataFrame) -> DataFrame:
+    """Every non-NULL value as quoted text with quotes doubled; NULL stays NULL (an empty field)."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            text = F.date_format(c, TIME_FORMAT)
+        elif isinstance(f.dataType, T.DateType):
+            text = F.date_format(c, "yyyy-MM-dd")
+        else:
+            text = c.cast("string")
+        quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+        cols.append(F.when(c.isNotNull(), quoted).alias(f.name))
+    return df.select(*cols)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header: every value quoted, quotes doubled, NULL as an empty field."""
-    df.write.options(**CSV_OPTIONS).csv(path)
+    """Write CSV files with a header: every value quoted, quotes doubled, NULL as an empty field.
+
+    Lines are built with built-in expressions; each task only puts the header
+    line in front of its own file.
+    """
+    quoted = _quoted(df)
+    line = F.concat_ws(",", *[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in quoted.columns])
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+
+    def with_header(batches):
+        first = True
+        for batch in batches:
+            if first:
+                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
+                first = False
+            yield batch
+
+    (quoted.select(line.alias("value")).mapInPandas(with_header, "value string")
+     .write.option("lineSep", "\n").text(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by ``write_csv`` back with the query's types."""
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 LEAK_EXPORT_SQL = ("SELECT a.event_type, a.businesspartnernumber, a.event_extra_info2, a.created_at "
