@@ -11,10 +11,23 @@ def test_hourly_load_plan(spark, sf001):
     text = plan_text(loads.hourly_feed_a(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
-    assert "PushedFilters: [IsNotNull(reading_datetime)]" in text
+    assert "GreaterThanOrEqual(reading_datetime,2023-01-31T23:00)" in text
 
 
 def test_leak_plan_prunes_columns(spark, sf001):
     text = plan_text(billing.leak_alerts(spark, sf001))
     assert "CartesianProduct" not in text
     assert "battery_voltage" not in text and "ingest_watermark" not in text
+
+
+def test_leak_scan_reads_one_day(spark, sf001):
+    text = plan_text(billing.leak_alerts(spark, sf001))
+    assert text.count("GreaterThanOrEqual(reading_datetime,2024-02-28T23:00)") >= 2
+
+
+def test_building_a_job_starts_no_spark_job(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "no action yet")
+    billing.high_usage_alerts(spark, sf001)
+    assert not tracker.getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("other", "")

@@ -51,9 +51,6 @@ FEED_B_TIMEZONE = "GMT"
 FEED_B_UNIT = ""
 FEED_B_BATTERY = ""
 
-# Dimension sides at or below this many rows are broadcast to the readings.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def as_date(as_of: dt.datetime | dt.date) -> dt.date:
     """The calendar date of a run date."""

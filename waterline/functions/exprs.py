@@ -87,7 +87,7 @@ def iso_instant_to_utc(c) -> Column:
     digits = F.regexp_replace(offset, r"[^0-9]", "")
     offset_minutes = F.when(offset == "Z", F.lit(0)).otherwise(
         sign * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")))
-    local_ts = F.to_timestamp_ntz(F.regexp_replace(local, "T", " "))
+    local_ts = F.regexp_replace(local, "T", " ").try_cast("timestamp_ntz")
     parsed = local_ts - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
     return F.when(local != "", parsed)
 
@@ -101,4 +101,4 @@ def arrival_time(c) -> Column:
     pattern = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)Z?$"
     date_part = F.regexp_extract(text, pattern, 1)
     time_part = F.regexp_extract(text, pattern, 2)
-    return F.when(date_part != "", F.to_timestamp_ntz(F.concat_ws(" ", date_part, time_part)))
+    return F.when(date_part != "", F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from waterline import config
 from waterline.functions.exprs import (as_text, round2, strip_leading_zeros, ts_literal,
                                        whole_days_between)
-from waterline.operators.joins import join_dimension
 
 ACCOUNT = ["meter_id", "business_partner_number", "connection_contract_number"]
 
@@ -26,11 +25,11 @@ def eligible_high_usage(billing_reads: DataFrame, meters: DataFrame, endpoint_ty
     ids = endpoint_types.where(F.col("endpoint_group") == group).select(
         F.col("id").alias("end_point_type_1")).distinct()
     m = (meters.where((F.col("isactive") == active) & (F.col("region") == region))
-         .join(F.broadcast(ids), "end_point_type_1", "left_semi")
+         .join(ids, "end_point_type_1", "left_semi")
          .select("meter_id", "installation", "register", "business_partner_number",
                  "connection_contract_number"))
     reads = billing_reads.where(F.col("meter_reading_reason") == reason)
-    return (join_dimension(reads, m, ["meter_id", "installation", "register"])
+    return (reads.join(m, ["meter_id", "installation", "register"])
             .select("meter_id", "installation", "register", "business_partner_number",
                     "connection_contract_number", "meter_reading_time", "meter_reading_unit",
                     "consumption_gl"))
@@ -51,7 +50,7 @@ def eligible_projection(billing_reads: DataFrame, meters: DataFrame,
          .select("meter_id", "register", "business_partner_number", "connection_contract_number"))
     reads = billing_reads.where(F.col("meter_reading_reason") == reason).select(
         "meter_id", "meter_reading_time", "meter_reading_unit", "consumption_gl")
-    return (join_dimension(reads, m, "meter_id")
+    return (reads.join(m, "meter_id")
             .select("meter_id", "register", "business_partner_number", "connection_contract_number",
                     "meter_reading_time", "meter_reading_unit", "consumption_gl"))
 
@@ -79,7 +78,7 @@ def usage_baseline(eligible: DataFrame, next_reads: DataFrame, as_of=config.DEFA
     """
     since = config.months_before(as_of, months)
     reads = eligible.where(F.col("meter_reading_time") > ts_literal(since))
-    reads = join_dimension(reads, next_reads, "meter_reading_unit")
+    reads = reads.join(next_reads, "meter_reading_unit")
     keys = ["meter_id", "register", "business_partner_number", "connection_contract_number",
             "next_read_date"]
     agg = reads.groupBy(*keys).agg(
@@ -111,7 +110,7 @@ def daily_usage_keys(daily_rows: DataFrame) -> DataFrame:
 
 def period_usage(daily_rows: DataFrame, last_reads: DataFrame) -> DataFrame:
     """Daily consumption after the last billed read, per meter and account."""
-    rows = join_dimension(daily_usage_keys(daily_rows), last_reads, ACCOUNT)
+    rows = daily_usage_keys(daily_rows).join(last_reads, ACCOUNT)
     return (rows.where(F.col("reading_datetime") > F.col("last_read_time"))
             .groupBy(*ACCOUNT, "last_read_time")
             .agg(F.sum("consumption").cast("decimal(38,2)").alias("usage"),
@@ -123,7 +122,7 @@ def usage_projection(usage: DataFrame, baseline: DataFrame, connection_contracts
     premises = connection_contracts.select(
         "business_partner_number", "connection_contract_number", "premise_id").distinct()
     base = baseline.select(*ACCOUNT, "next_read_date", "per_day_consumption")
-    rows = (join_dimension(usage, base, ACCOUNT)
+    rows = (usage.join(base, ACCOUNT)
             .join(premises, ["business_partner_number", "connection_contract_number"]))
     days = whole_days_between(F.col("next_read_date").cast("timestamp_ntz"), "last_reading_datetime")
     rate = F.col("per_day_consumption")
@@ -143,7 +142,7 @@ def high_usage_alerts(usage: DataFrame, baseline: DataFrame,
                       floor: float = config.HIGH_USAGE_FLOOR) -> DataFrame:
     """Accounts whose usage since the last bill exceeds both their limit and the floor."""
     base = baseline.select(*ACCOUNT, "high_usage_limit")
-    rows = join_dimension(usage, base, ACCOUNT)
+    rows = usage.join(base, ACCOUNT)
     return (rows.where((F.col("usage") > F.col("high_usage_limit")) & (F.col("usage") > F.lit(floor)))
             .select(F.col("business_partner_number").alias("businesspartnernumber"),
                     F.col("connection_contract_number").alias("contractaccount"),

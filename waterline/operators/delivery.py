@@ -59,11 +59,12 @@ def alert_payloads(leaks: DataFrame, high_usage: DataFrame, as_of) -> DataFrame:
         "payload", payload_column("businesspartnernumber", "contractaccount", when))
 
 
-def idempotency_key(alert_type, as_of_text: str) -> F.Column:
-    """A stable key per alert and run date."""
+def idempotency_key(alert_type, as_of_text: str, columns: list[str]) -> F.Column:
+    """A stable key per alert and run date; ``columns`` tells whether the alerts have a usage limit."""
+    limit = F.col("high_usage_limit").cast("decimal(18,2)").cast("string") if "high_usage_limit" in columns else F.lit(None)
     return F.sha2(F.concat_ws("|", alert_type, F.coalesce(F.col("businesspartnernumber"), F.lit("")),
                               F.coalesce(F.col("contractaccount"), F.lit("")),
-                              F.coalesce(F.col("equipmentnumber"), F.lit("")), F.lit(as_of_text)), 256)
+                              F.coalesce(F.col("equipmentnumber"), F.lit("")), F.coalesce(limit, F.lit("")), F.lit(as_of_text)), 256)
 
 
 @dataclass
@@ -128,7 +129,7 @@ def deliver(payloads: DataFrame, url: str, transport: Callable | None = None,
     """
     transport = transport or HttpTransport()
     headers = dict(headers or {})
-    requests = (payloads.withColumn("idempotency_key", idempotency_key(F.col("alert_type"), as_of_text))
+    requests = (payloads.withColumn("idempotency_key", idempotency_key(F.col("alert_type"), as_of_text, payloads.columns))
                 .repartition(max_parallel))
     schema = T.StructType([*requests.schema.fields, *RESPONSE_FIELDS])
     return requests.mapInPandas(_poster(url, transport, headers), schema)

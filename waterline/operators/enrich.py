@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from waterline import config
 from waterline.functions.exprs import as_text, holds_on
-from waterline.operators.joins import join_dimension
 
 DEVICE_COLS = ["equipmentnumber", "installation", "register", "logicalregisternumber"]
 CONTRACT_COLS = ["businesspartnernumber", "contractaccount", "utilitiescontract", "regionalstructuregrouping"]
@@ -79,12 +78,12 @@ def premise_dimension(installations: DataFrame, devices: DataFrame, contracts: D
 
 def enrich_by_location(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Readings keyed by ``functionallocation`` paired with every valid device and occupant there."""
-    return join_dimension(readings, dimension, on="functionallocation")
+    return readings.join(dimension, on="functionallocation")
 
 
 def enrich_by_premise(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Readings keyed by ``utilities_premise`` paired through installation, device and contract."""
-    return join_dimension(readings, dimension, on="utilities_premise")
+    return readings.join(dimension, on="utilities_premise")
 
 
 def location_readings(feed_a: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def unmatched_location_readings(feed_a: DataFrame, locations: DataFrame, devices
     flags = (locs.withColumn("_known", F.lit(True))
              .join(with_device, "functionallocation", "left")
              .join(matched, "functionallocation", "left"))
-    rows = join_dimension(readings, flags, on="functionallocation", how="left")
+    rows = readings.join(flags, on="functionallocation", how="left")
     reason = (F.when(F.col("_known").isNull(), F.lit("no_location"))
               .when(F.col("_has_device").isNull(), F.lit("no_valid_device"))
               .otherwise(F.lit("no_valid_contract")))
@@ -165,7 +164,7 @@ def unmatched_premise_readings(feed_b: DataFrame, installations: DataFrame, devi
     flags = (known.join(has_water, "utilities_premise", "left")
              .join(has_device, "utilities_premise", "left")
              .join(matched, "utilities_premise", "left"))
-    rows = join_dimension(readings, flags, on="utilities_premise", how="left")
+    rows = readings.join(flags, on="utilities_premise", how="left")
     reason = (F.when(F.col("_known").isNull(), F.lit("no_premise"))
               .when(F.col("_water").isNull(), F.lit("sewer_only"))
               .when(F.col("_has_device").isNull(), F.lit("no_valid_device"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterline import config
+from waterline.functions.exprs import ts_literal
 from waterline.operators import enrich, readings as rd
 from waterline.schemas import READS_COLUMNS
 
@@ -44,6 +45,12 @@ def _purge(rows: DataFrame, cadence: int, as_of) -> DataFrame:
     return rd.retention_purge(rd.cadence_purge(rd.conform_reads(rows), cadence), as_of)
 
 
+def _recent(readings: DataFrame, as_of, since: dt.datetime | None) -> DataFrame:
+    """Readings from one hour before the first row wanted: a kept row's predecessor is never older."""
+    first = max(since or dt.datetime.min, config.retention_cutoff(as_of))
+    return readings.where(F.col("reading_datetime") >= ts_literal(first - dt.timedelta(seconds=config.HOURLY_SECONDS)))
+
+
 def _output(rows: DataFrame, feed: str) -> DataFrame:
     cols = []
     for c in READS_COLUMNS:
@@ -71,22 +78,23 @@ def hourly_deltas_b(readings: DataFrame) -> DataFrame:
 
 
 def hourly_reads_a(feed_a: DataFrame, locations: DataFrame, devices: DataFrame, contracts: DataFrame,
-                   as_of=config.DEFAULT_AS_OF, readings: DataFrame | None = None) -> DataFrame:
-    """Hourly consumption rows of feed A (feed 'A', no premise)."""
+                   as_of=config.DEFAULT_AS_OF, readings: DataFrame | None = None,
+                   since: dt.datetime | None = None) -> DataFrame:
+    """Hourly consumption rows of feed A (feed 'A', no premise), complete after ``since``."""
     today = config.as_date(as_of)
     base = readings if readings is not None else feed_a_readings(feed_a)
-    rows = _purge(hourly_deltas_a(base), config.HOURLY_SECONDS, as_of)
+    rows = _purge(hourly_deltas_a(_recent(base, as_of, since)), config.HOURLY_SECONDS, as_of)
     dim = enrich.location_dimension(locations, devices, contracts, today)
     return _output(enrich.enrich_by_location(rows, dim), "A")
 
 
 def hourly_reads_b(feed_b: DataFrame, installations: DataFrame, devices: DataFrame,
                    contracts: DataFrame, as_of=config.DEFAULT_AS_OF,
-                   readings: DataFrame | None = None) -> DataFrame:
-    """Hourly consumption rows of feed B, enriched through the premise (feed 'B')."""
+                   readings: DataFrame | None = None, since: dt.datetime | None = None) -> DataFrame:
+    """Hourly consumption rows of feed B, enriched through the premise (feed 'B'), complete after ``since``."""
     today = config.as_date(as_of)
     base = readings if readings is not None else feed_b_readings(feed_b)
-    rows = _purge(hourly_deltas_b(base), config.HOURLY_SECONDS, as_of)
+    rows = _purge(hourly_deltas_b(_recent(base, as_of, since)), config.HOURLY_SECONDS, as_of)
     dim = enrich.premise_dimension(installations, devices, contracts, today)
     return _output(enrich.enrich_by_premise(rows, dim), "B")
 

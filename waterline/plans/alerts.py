@@ -17,6 +17,8 @@ from waterline.sources.tables import Tables
 from waterline.tables.snapshot import SnapshotTable
 
 AS_OF = config.DEFAULT_AS_OF
+# Sent to the stand-in service, which checks nothing.
+STAND_IN_HEADERS = {"Authorization": "Bearer stand-in"}
 LEAK_URL = "https://alerts.example.invalid/api/v2/notify/leakAlert"
 HIGH_USAGE_URL = "https://alerts.example.invalid/api/v2/notify/highUsageAlert"
 
@@ -61,7 +63,8 @@ def deliver_alerts(spark: SparkSession, root: str, as_of=AS_OF, transport: Calla
 
     Without a transport the stand-in service that accepts every request is used.
     """
-    transport = transport or delivery.AcceptingTransport()
+    if transport is None:
+        transport, headers = delivery.AcceptingTransport(), headers or STAND_IN_HEADERS
     audit = _audit_table(spark)
     leaks = deliver_and_audit(billing.leak_alerts(spark, root, as_of), "leak", LEAK_URL, audit,
                               as_of, transport, headers)

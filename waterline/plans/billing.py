@@ -11,7 +11,6 @@ from waterline import config
 from waterline.functions.exprs import strip_leading_zeros, ts_literal, whole_days_between
 from waterline.operators import billing as bl
 from waterline.operators import detect
-from waterline.operators.joins import join_dimension
 from waterline.plans import loads
 from waterline.sources.tables import Tables
 
@@ -77,11 +76,12 @@ def leak_alerts(spark: SparkSession, root: str, as_of=AS_OF,
                 window_hours: int = config.LEAK_WINDOW_HOURS,
                 min_flow: float = config.LEAK_MIN_FLOW) -> DataFrame:
     """Accounts whose water never stopped running over the trailing window."""
-    return detect.leak_alerts(loads.union_feeds(spark, root, as_of), as_of, window_hours, min_flow)
+    since = config.as_timestamp(as_of) - dt.timedelta(hours=window_hours)
+    return detect.leak_alerts(loads.union_feeds(spark, root, as_of, since), as_of, window_hours, min_flow)
 
 
 def _billing_to_meters(t: Tables) -> DataFrame:
-    return join_dimension(t.billing_reads, t.meters.select(
+    return t.billing_reads.join(t.meters.select(
         "meter_id", "installation", "register", "business_partner_number",
         "connection_contract_number", "district"), ["meter_id", "installation", "register"])
 
@@ -152,7 +152,7 @@ def bill_vs_ami_reconciliation(spark: SparkSession, root: str, period_from: dt.d
                      "headend_meter_id", "reading_datetime", "consumption")
              .distinct()
              .groupBy("meter_id", "register", "headend_meter_id", "reading_datetime")
-             .agg(F.first("consumption").alias("consumption")))
+             .agg(F.max("consumption").alias("consumption")))
     pid = ["meter_id", "register", "period_start", "period_end"]
     spans = periods.select(*pid).distinct()
     matched = (spans.join(daily, ["meter_id", "register"])

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,23 +46,18 @@ def _quoted(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header: every value quoted, quotes doubled, NULL as an empty field.
 
-    Lines are built with built-in expressions; each task only puts the header
-    line in front of its own file.
+    The header stands before the first row of each file's partition, whose number
+    within the partition is 0. An empty result is a header alone.
     """
     quoted = _quoted(df)
     line = F.concat_ws(",", *[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in quoted.columns])
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-
-    def with_header(batches):
-        first = True
-        for batch in batches:
-            if first:
-                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
-                first = False
-            yield batch
-
-    (quoted.select(line.alias("value")).mapInPandas(with_header, "value string")
-     .write.option("lineSep", "\n").text(path))
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = quoted.select(line.alias("value")).select(F.when(first, F.concat(F.lit(header + "\n"), F.col("value"))).otherwise(F.col("value")).alias("value"))
+    obs = Observation("lines")
+    lines.observe(obs, F.count(F.lit(1)).alias("n")).write.option("lineSep", "\n").text(path)
+    if not obs.get.get("n"):
+        df.sparkSession.createDataFrame([(header,)], "value string").write.mode("append").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

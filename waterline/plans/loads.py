@@ -20,16 +20,16 @@ from waterline.sources.tables import Tables
 AS_OF = config.DEFAULT_AS_OF
 
 
-def hourly_feed_a(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Full load of feed A into hourly consumption rows."""
+def hourly_feed_a(spark: SparkSession, root: str, as_of=AS_OF, since: dt.datetime | None = None) -> DataFrame:
+    """Hourly consumption rows of feed A: all that are retained, or those after ``since``."""
     t = Tables(spark, root)
-    return ld.hourly_reads_a(t.feed_a, t.locations, t.devices, t.contracts, as_of)
+    return ld.hourly_reads_a(t.feed_a, t.locations, t.devices, t.contracts, as_of, since=since)
 
 
-def hourly_feed_b(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Full load of feed B into hourly consumption rows, enriched through the premise."""
+def hourly_feed_b(spark: SparkSession, root: str, as_of=AS_OF, since: dt.datetime | None = None) -> DataFrame:
+    """Hourly consumption rows of feed B: all that are retained, or those after ``since``."""
     t = Tables(spark, root)
-    return ld.hourly_reads_b(t.feed_b, t.installations, t.devices, t.contracts, as_of)
+    return ld.hourly_reads_b(t.feed_b, t.installations, t.devices, t.contracts, as_of, since=since)
 
 
 def daily_feed_a(spark: SparkSession, root: str, as_of=AS_OF, end: dt.date | None = None,
@@ -46,9 +46,9 @@ def daily_feed_b(spark: SparkSession, root: str, as_of=AS_OF, end: dt.date | Non
     return ld.daily_reads_b(t.feed_b, t.installations, t.devices, t.contracts, as_of, end, lookback_days)
 
 
-def union_feeds(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def union_feeds(spark: SparkSession, root: str, as_of=AS_OF, since: dt.datetime | None = None) -> DataFrame:
     """The combined hourly table: both feeds' rows, matched by column name."""
-    return hourly_feed_a(spark, root, as_of).unionByName(hourly_feed_b(spark, root, as_of))
+    return hourly_feed_a(spark, root, as_of, since).unionByName(hourly_feed_b(spark, root, as_of, since))
 
 
 def combined_daily(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -121,8 +121,7 @@ def duplicate_reading_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str, late_hours: int = 24) -> DataFrame:
     """Per feed and reading day: rows, rows arriving over a day late, the worst delay, unparsed arrivals."""
     rows = raw_readings(Tables(spark, root)).withColumn("_arrival", arrival_time("ingest_watermark"))
-    delay = F.unix_micros(F.col("_arrival").cast("timestamp")) - \
-        F.unix_micros(F.col("reading_datetime").cast("timestamp"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("reading_datetime"), F.col("_arrival"))
     hours = delay.cast("double") / F.lit(3_600_000_000.0)
     return rows.groupBy("feed", F.to_date("reading_datetime").alias("reading_date")).agg(
         F.count(F.lit(1)).alias("row_count"),

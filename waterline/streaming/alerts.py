@@ -2,7 +2,8 @@
 
 After each micro-batch the current alerts are compared with the keys already
 sent for the run date (a small stored table); only new alerts are delivered
-and audited, then their keys are recorded. A replay after a stop between the
+and audited, then the keys of those accepted are recorded, so that refused and
+failed ones are tried again. A replay after a stop between the
 audit and the key record re-sends with the same idempotency key, which the
 service uses to drop the repeat.
 """
@@ -41,7 +42,7 @@ class AlertEmitter:
         if "equipmentnumber" not in alerts.columns:
             alerts = alerts.withColumn("equipmentnumber", F.lit(None).cast("string"))
         as_of_text = config.as_timestamp(self.as_of).strftime("%Y-%m-%dT%H:%M:%SZ")
-        keyed = alerts.withColumn("alert_key", idempotency_key(F.lit(self.alert_type), as_of_text))
+        keyed = alerts.withColumn("alert_key", idempotency_key(F.lit(self.alert_type), as_of_text, alerts.columns))
         fresh = keyed.join(self.sent.read(), "alert_key", "left_anti").cache()
         if fresh.isEmpty():
             fresh.unpersist()
@@ -49,6 +50,7 @@ class AlertEmitter:
         rows = deliver_and_audit(fresh.drop("alert_key"), self.alert_type, self.url, self.audit,
                                  self.as_of, self.transport, self.headers)
         sent = rows.count()
-        self.sent.commit(fresh.select("alert_key").distinct())
+        accepted = rows.where(F.col("event_result_info1").rlike(r"\) 2\d\d$"))
+        self.sent.commit(accepted.select(idempotency_key(F.lit(self.alert_type), as_of_text, rows.columns).alias("alert_key")).distinct())
         fresh.unpersist()
         return sent

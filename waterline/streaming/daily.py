@@ -63,7 +63,7 @@ class DailyStream:
         deltas = ld.daily_deltas(combined, self.end, self.lookback, self.ties)
         fresh = rd.retention_purge(rd.cadence_purge(rd.conform_reads(deltas), config.DAILY_SECONDS), self.as_of)
         key = "functionallocation" if self.feed == "A" else "utilities_premise"
-        fresh = ld._output(enrich.join_dimension(fresh, self.dimension, on=key), self.feed)
+        fresh = ld._output(fresh.join(self.dimension, on=key), self.feed)
         heads = touched.select(F.col("meter_id").alias("headend_meter_id"))
         old = (self.table.read(feed=self.feed, day_from=self.lo.date(), day_to=self.hi.date())
                .join(heads, "headend_meter_id", "left_semi"))

@@ -108,7 +108,7 @@ class HourlyStream:
         fresh = rd.retention_purge(rd.cadence_purge(rd.conform_reads(deltas), self.cadence), self.as_of)
         fresh = fresh.join(affected, ["meter_id", "reading_datetime"], "left_semi")
         key = "functionallocation" if self.feed == "A" else "utilities_premise"
-        out = ld._output(enrich.join_dimension(fresh, self.dimension, on=key), self.feed)
+        out = ld._output(fresh.join(self.dimension, on=key), self.feed)
         keys = affected.select(F.col("meter_id").alias("headend_meter_id"), "reading_datetime")
         self.table.upsert(self.feed, keys, out)
         self.state.append(new)

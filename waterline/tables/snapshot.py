@@ -44,6 +44,14 @@ class CommitResult:
     paths: list[str] | None = None
 
 
+KEPT = "_kept"
+
+
+def _with_kept(fresh: DataFrame, kept: DataFrame) -> DataFrame:
+    """New rows together with earlier ones of the same partitions, which don't count as written."""
+    return fresh.withColumn(KEPT, F.lit(False)).unionByName(kept.withColumn(KEPT, F.lit(True)))
+
+
 class SnapshotTable:
     """A table at ``root`` with ``schema``; partitioned by feed and day when ``partitioned``."""
 
@@ -117,23 +125,24 @@ class SnapshotTable:
         return manifest
 
     # ---------------------------------------------------------------- writes
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Write rows to a fresh data folder; return its partitions and the row count."""
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, int, int]:
+        """Write rows to a fresh data folder; return its partitions, the row count and that of new rows."""
         self._last_stage_dir = None
         data_dir = f"{self.root}/data/{uuid.uuid4().hex}"
         self._last_stage_dir = data_dir
         obs = Observation("rows_written")
+        fresh = F.count_if(~F.col(KEPT)) if KEPT in rows.columns else F.count(F.lit(1))
+        rows = rows.observe(obs, F.count(F.lit(1)).alias("n"), fresh.alias("fresh"))
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         if self.partitioned:
             (rows.withColumn("p_feed", F.col(self.feed_col))
              .withColumn("p_day", F.to_date(self.time_col))
-             .repartition("p_feed", "p_day")
+             .hint("rebalance", "p_feed", "p_day")
              .sortWithinPartitions("p_feed", "p_day", *self.sort_by)
              .write.partitionBy("p_feed", "p_day").parquet(data_dir))
         else:
             rows.write.parquet(data_dir)
-        written = int(obs.get.get("n", 0) or 0)
+        written, fresh = (int(obs.get.get(k, 0) or 0) for k in ("n", "fresh"))
         if self.partitioned:
             parts = (self.spark.read.parquet(data_dir).select("p_feed", "p_day").distinct()
                      if written else self.spark.createDataFrame([], "p_feed string, p_day date"))
@@ -145,7 +154,7 @@ class SnapshotTable:
         else:
             parts = self.spark.createDataFrame(
                 [("partition", None, None, data_dir, None)], MANIFEST_SCHEMA)
-        return parts, written
+        return parts, written, fresh
 
     def _publish(self, manifest: DataFrame, rows_written: int) -> int:
         version = self.version() + 1
@@ -166,9 +175,9 @@ class SnapshotTable:
         """
         previous = self.manifest()
         if rows is not None:
-            parts, written = self._stage(rows)
+            parts, written, fresh = self._stage(rows)
         else:
-            parts, written = self.spark.createDataFrame([], MANIFEST_SCHEMA), 0
+            parts, written, fresh = self.spark.createDataFrame([], MANIFEST_SCHEMA), 0, 0
         if skip_if_empty and written == 0 and replaced is None:
             return CommitResult(self.version(), 0, False)
         kept = previous
@@ -178,7 +187,7 @@ class SnapshotTable:
             kept = kept.join(parts.select("p_feed", "p_day"), ["p_feed", "p_day"], "left_anti")
         new_manifest = kept.unionByName(parts.select(*MANIFEST_SCHEMA.fieldNames()))
         staged = [self._last_stage_dir] if rows is not None else []
-        return CommitResult(self._publish(new_manifest, written), written, True, staged)
+        return CommitResult(self._publish(new_manifest, fresh), fresh, True, staged)
 
     def read_staged(self, result: CommitResult) -> DataFrame:
         """Exactly the rows one commit wrote, read back from its own data folder."""
@@ -198,7 +207,7 @@ class SnapshotTable:
             keys = rows.select(F.col(self.feed_col).alias("p_feed"),
                                F.to_date(self.time_col).alias("p_day")).distinct()
             touched = self.manifest().join(keys, ["p_feed", "p_day"], "left_semi")
-            parts_rows = rows.unionByName(self._read_paths(self._paths(touched)))
+            parts_rows = _with_kept(rows, self._read_paths(self._paths(touched)))
         return self.commit(parts_rows, skip_if_empty=True)
 
     def replace_range(self, feed: str, batch: DataFrame, after: dt.datetime | None = None,
@@ -224,7 +233,7 @@ class SnapshotTable:
             affected = affected & (F.col("p_day") <= F.lit(until.date()))
         touched = self.manifest().where(affected)
         kept_rows = self._read_paths(self._paths(touched)).where(~in_range)
-        return self.commit(fresh.unionByName(kept_rows), replaced=affected)
+        return self.commit(_with_kept(fresh, kept_rows), replaced=affected)
 
     def upsert(self, feed: str, keys: DataFrame, rows: DataFrame,
                key_cols: tuple[str, ...] = ("headend_meter_id", "reading_datetime")) -> CommitResult:
@@ -239,7 +248,7 @@ class SnapshotTable:
         touched = self.manifest().where(affected)
         old = self._read_paths(self._paths(touched)).join(keys.select(*key_cols).distinct(),
                                                           list(key_cols), "left_anti")
-        return self.commit(old.unionByName(rows.select(*old.columns)), replaced=affected)
+        return self.commit(_with_kept(rows.select(*old.columns), old), replaced=affected)
 
     def purge(self, cutoff: dt.datetime, cadence: int | None = None) -> CommitResult:
         """Drop day partitions before ``cutoff`` and, with ``cadence``, rows of another interval.
