@@ -5,11 +5,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import dec, ts
-from waterline.functions.exprs import iso_instant_to_utc
+from waterline.functions.exprs import arrival_time, iso_instant_to_utc
 from waterline.operators import delivery
 from waterline.plans.alerts import deliver_and_audit
 from waterline.schemas import AUDIT_SCHEMA
 from waterline.session import work_path
+from waterline.streaming.alerts import AlertEmitter
 from waterline.tables.snapshot import SnapshotTable
 
 
@@ -58,3 +59,24 @@ def test_iso_offsets_become_utc(spark):
     df = spark.createDataFrame([("2024-02-03T06:00:12-05:00",), ("2024-02-03T11:00:12Z",), ("bad",), (None,)], "t string")
     got = [r[0] for r in df.select(iso_instant_to_utc(F.col("t"))).collect()]
     assert got == [ts("2024-02-03 11:00:12"), ts("2024-02-03 11:00:12"), None, None]
+
+
+def test_impossible_dates_become_null(spark):
+    df = spark.createDataFrame([("2024-02-30 10:00:00",), ("2024-02-29T10:00:00.5Z",)], "t string")
+    assert [r[0] for r in df.select(arrival_time("t")).collect()] == [None, ts("2024-02-29 10:00:00.500000")]
+    assert df.select(iso_instant_to_utc(F.concat(F.substring("t", 1, 19), F.lit("Z")))).first()[0] is None
+
+
+class RefusingTransport(delivery.AcceptingTransport):
+    """A made-up alert service that refuses account A2."""
+
+    def __call__(self, url, payload, headers):
+        return delivery.Response(503, "Busy", "") if '"A2"' in payload else super().__call__(url, payload, headers)
+
+
+def test_refused_alerts_are_sent_again(spark):
+    alerts = spark.createDataFrame([("BP", "A1"), ("BP", "A2")], "businesspartnernumber string, contractaccount string")
+    out, url = work_path(spark, "emitter-test"), "https://alerts.example.invalid/leakAlert"
+    assert AlertEmitter(spark, out, "leak", url, RefusingTransport()).emit(alerts) == 2
+    assert AlertEmitter(spark, out, "leak", url, delivery.AcceptingTransport()).emit(alerts) == 1
+    assert AlertEmitter(spark, out, "leak", url, delivery.AcceptingTransport()).emit(alerts) == 0

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from waterline.operators import sketches
+from waterline.plans import reports
 
 
 def test_heavy_hitters_bounds(spark):
@@ -13,12 +13,12 @@ def test_heavy_hitters_bounds(spark):
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "customer_id bigint").repartition(40)
     n = len(values)
-    got = {r.customer_id: r.est_rows for r in sketches.heavy_hitters(df, "customer_id", 0.01, k=200).collect()}
+    got = {r.customer_id: r.est_rows for r in reports.heavy_hitters(df, "customer_id", 0.01).collect()}
     exact = {1: 30000, 2: 1500, 3: 800, 4: 300}
     assert {1, 2} <= set(got)
     assert all(exact.get(c, 0) >= 0.005 * n or c not in got for c in got)
     for c, est in got.items():
-        assert abs(est - exact.get(c, 0)) <= n / 201
+        assert abs(est - exact.get(c, 0)) <= 0.001 * n
 
 
 def test_distinct_estimate_within_five_percent(spark):

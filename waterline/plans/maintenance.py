@@ -9,7 +9,7 @@ partitions, and leaves the table untouched when it has nothing new.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,12 @@ from waterline.functions.exprs import midnight, ts_literal
 from waterline.operators import billing as bl
 from waterline.operators import detect
 from waterline.operators import loads as ld
+from waterline.plans import enrichment
+from waterline.plans.alerts import HIGH_USAGE_URL, LEAK_URL
 from waterline.schemas import NEXT_READ_SCHEMA, PROJECTION_SCHEMA, READS_SCHEMA
 from waterline.session import work_path
 from waterline.sources.tables import Tables
+from waterline.streaming.alerts import AlertEmitter
 from waterline.tables.snapshot import CommitResult, SnapshotTable
 
 AS_OF = config.DEFAULT_AS_OF
@@ -122,11 +125,15 @@ class JobFailed(RuntimeError):
 
 
 def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
-             enabled: Iterable[str] = JOBS) -> DataFrame:
+             enabled: Iterable[str] = JOBS, transport: Callable | None = None,
+             headers: dict[str, str] | None = None) -> DataFrame:
     """Run the enabled jobs for one run date in their fixed order; report rows written by each.
 
-    Outputs go to stored tables under ``out``: hourly and daily reads, next
-    reads and projections. Later jobs read the tables earlier jobs wrote.
+    Outputs go to stored tables under ``out``: hourly and daily reads, readings
+    that match no device or customer, next reads and projections. Hourly loads go
+    on from the newest stored reading. Later jobs read the tables earlier jobs
+    wrote. With a ``transport``, alerts not yet accepted for the run date are
+    delivered and audited there too; without one they are only counted.
     """
     enabled = set(enabled)
     unknown = enabled - set(JOBS)
@@ -142,14 +149,18 @@ def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
     report: list[tuple[str, int]] = []
 
     def hourly_a() -> int:
-        rows = ld.hourly_reads_a(t.feed_a, t.locations, t.devices, t.contracts, as_of)
-        n = load_feed(hourly, "A", rows, table_watermark(hourly, "A")).rows_written
+        mark = table_watermark(hourly, "A")
+        rows = ld.hourly_reads_a(t.feed_a, t.locations, t.devices, t.contracts, as_of, since=mark)
+        n = load_feed(hourly, "A", rows, mark).rows_written
+        quarantine("unmatched_readings", enrichment.unmatched_readings(spark, root, as_of))
         purge_reads(hourly, config.HOURLY_SECONDS, as_of)
         return n
 
     def hourly_b() -> int:
-        rows = ld.hourly_reads_b(t.feed_b, t.installations, t.devices, t.contracts, as_of)
-        n = load_feed(hourly, "B", rows, table_watermark(hourly, "B")).rows_written
+        mark = table_watermark(hourly, "B")
+        rows = ld.hourly_reads_b(t.feed_b, t.installations, t.devices, t.contracts, as_of, since=mark)
+        n = load_feed(hourly, "B", rows, mark).rows_written
+        quarantine("unmatched_premise_readings", enrichment.unmatched_premise_readings(spark, root, as_of))
         purge_reads(hourly, config.HOURLY_SECONDS, as_of)
         return n
 
@@ -167,6 +178,14 @@ def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
         rows = ld.daily_reads_b(t.feed_b, t.installations, t.devices, t.contracts, as_of)
         return daily_window("B", rows, config.DAILY_LOOKBACK_FEED_B)
 
+    def quarantine(name: str, rows: DataFrame) -> None:
+        full_refresh(SnapshotTable(spark, f"{out}/{name}", rows.schema, partitioned=False), rows)
+
+    def send(alerts: DataFrame, alert_type: str, url: str) -> int:
+        if transport is not None:
+            AlertEmitter(spark, out, alert_type, url, transport, headers, as_of).emit(alerts)
+        return alerts.count()
+
     def next_read_job() -> int:
         return full_refresh(next_reads, bl.next_read(t.read_schedule, as_of)).rows_written
 
@@ -181,10 +200,10 @@ def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
         eligible = bl.eligible_high_usage(t.billing_reads, t.meters, t.endpoint_types)
         baseline = bl.usage_baseline(eligible, next_reads.read(), as_of)
         usage = bl.period_usage(daily.read(), bl.last_billed_read(eligible))
-        return bl.high_usage_alerts(usage, baseline).count()
+        return send(bl.high_usage_alerts(usage, baseline), "high_usage", HIGH_USAGE_URL)
 
     def leak_job() -> int:
-        return detect.leak_alerts(hourly.read(), as_of).count()
+        return send(detect.leak_alerts(hourly.read(), as_of), "leak", LEAK_URL)
 
     steps = {"hourly_feed_a": hourly_a, "hourly_feed_b": hourly_b, "daily_feed_a": daily_a,
              "daily_feed_b": daily_b, "next_read": next_read_job, "usage_projection": projection_job,

@@ -78,7 +78,8 @@ def usage_anomaly_model(spark: SparkSession, root: str, as_of=AS_OF, threshold:
     """Robust z-score of each meter-day's consumption against the meter's own median and spread.
 
     score = |x - median| / (1.4826 x median absolute deviation); days above
-    ``threshold`` are flagged for investigation.
+    ``threshold`` are flagged for investigation. A meter whose days are mostly equal
+    has no median deviation; 1.2533 x the mean deviation takes its place.
     """
     daily = (loads.combined_daily(spark, root, as_of)
              .groupBy("feed", "headend_meter_id", "reading_datetime")
@@ -86,9 +87,10 @@ def usage_anomaly_model(spark: SparkSession, root: str, as_of=AS_OF, threshold:
     meter = ["feed", "headend_meter_id"]
     med = daily.groupBy(*meter).agg(F.percentile_approx("x", 0.5, 10000).alias("median"))
     dev = daily.join(med, meter).withColumn("_ad", F.abs(F.col("x") - F.col("median")))
-    mad = dev.groupBy(*meter).agg(F.percentile_approx("_ad", 0.5, 10000).alias("mad"))
+    mad = dev.groupBy(*meter).agg(F.percentile_approx("_ad", 0.5, 10000).alias("mad"), F.avg("_ad").alias("_mean_ad"))
     scored = dev.join(mad, meter).withColumn(
-        "score", F.when(F.col("mad") > 0, F.col("_ad") / (F.lit(1.4826) * F.col("mad"))))
+        "score", F.when(F.col("mad") > 0, F.col("_ad") / (F.lit(1.4826) * F.col("mad")))
+        .when(F.col("_mean_ad") > 0, F.col("_ad") / (F.lit(1.2533) * F.col("_mean_ad"))))
     return scored.select(*meter, F.to_date("reading_datetime").alias("reading_date"),
                          F.col("x").alias("consumption"), "median", "mad", "score",
                          F.coalesce(F.col("score") > threshold, F.lit(False)).alias("flagged"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from waterline import config
 from waterline.functions.exprs import arrival_time, seconds_between, ts_literal
 from waterline.operators import readings as rd
-from waterline.operators import sketches
 from waterline.plans import loads
 from waterline.sources.tables import Tables
 
@@ -192,7 +191,17 @@ def approx_reporting_meters(spark: SparkSession, root: str, rsd: float = 0.01) -
         F.approx_count_distinct("meter_id", rsd).alias("meters"))
 
 
-def heavy_hitter_locations(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Locations holding a large share of feed A rows, from one bounded-memory pass."""
-    fa = Tables(spark, root).feed_a.select("customer_id")
-    return sketches.heavy_hitters(fa, "customer_id", share)
+def heavy_hitter_locations(spark: SparkSession, root: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Locations holding a large share of feed A rows, from one pass that tracks a bounded number of them.
+
+    Locations at or above ``share`` are found and those below half of it are not;
+    the cut lies between the two, further away than the counts can err.
+    """
+    return heavy_hitters(Tables(spark, root).feed_a, "customer_id", share, tracked)
+
+
+def heavy_hitters(rows: DataFrame, key: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """Keys with a large share of the rows that have one: key, est_rows, share."""
+    found = rows.agg(F.expr(f"approx_top_k({key}, {int(2 / share)}, {tracked})").alias("top"), F.count(key).alias("n"))
+    return (found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= 0.75 * share * F.col("n"))
+            .select(F.col("t.item").alias(key), F.col("t.count").alias("est_rows"), (F.col("t.count") / F.col("n")).alias("share")))
