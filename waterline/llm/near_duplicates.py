@@ -14,8 +14,9 @@ as soon as they can't improve any register.
 
 Bands of registers name the candidates. Every candidate is compared with one
 leader of its bucket; texts of a bucket that are then still in different classes
-are compared with each other too, so that no bucket lists all pairs of a group
-and no link between classes is lost.
+are compared with each other too, so that no link between classes is lost. That second
+comparison grows with the square of a large group whose texts are alike but overlap
+by less than the limit.
 """
 
 from __future__ import annotations
