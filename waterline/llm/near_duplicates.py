@@ -13,10 +13,11 @@ a probability equal to the overlap. Points come in the order of time and stop
 as soon as they can't improve any register.
 
 Bands of registers name the candidates. Every candidate is compared with one
-leader of its bucket; texts of a bucket that are then still in different classes
-are compared with each other too, so that no link between classes is lost. That second
-comparison grows with the square of a large group whose texts are alike but overlap
-by less than the limit.
+leader of its bucket. Buckets whose other texts are then still in different classes
+are cut into blocks of bounded size, and a task compares the texts of two blocks at
+once, so that no link between classes is lost and no pairs are written, only the
+classes that join. The arithmetic of this second comparison grows with the square of a
+large group whose texts are alike but overlap by less than the limit.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterline.llm.common import GOLDEN, bounded, mix, shingles, stored
+from waterline.llm.common import BATCH_BYTES, GOLDEN, bounded, mix, shingles, stored
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS = 30
 ROWS = 6
+BLOCK_TEXTS = 1000
+CELLS = 1 << 22
 
 
 def weighted_runs(texts: list[str | None], width: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,6 +102,29 @@ def overlaps(left: list[str], right: list[str], width: int = WORDS) -> np.ndarra
     return np.bincount(rows[starts], np.minimum(n, m), len(left)) / np.maximum(total, 1)
 
 
+def mutual_overlaps(texts: list[str], width: int = WORDS) -> np.ndarray:
+    """The exact multiset overlap of each text with each other one, as a square matrix."""
+    hashes, rows = shingles(texts, width)
+    order, starts = _groups(hashes, rows)
+    nth = np.arange(len(hashes)) - np.repeat(starts, np.diff(starts, append=len(hashes)))
+    rows = rows[order]
+    _, run, texts_with = np.unique(mix(hashes[order] + nth.astype(np.uint64) * GOLDEN), return_inverse=True, return_counts=True)
+    shared = texts_with > 1
+    column, row = (np.cumsum(shared) - 1)[run[shared[run]]], rows[shared[run]]
+    order, columns = np.argsort(column), int(shared.sum())
+    column, row = column[order], row[order]
+    step = min(columns, max(CELLS // max(len(texts), 1), 1))
+    common = np.zeros((len(texts), len(texts)))
+    for first in range(0, columns, max(step, 1)):
+        start, stop = np.searchsorted(column, [first, first + step])
+        held = np.zeros((len(texts), step), np.float32)
+        held[row[start:stop], column[start:stop] - first] = 1
+        common += held @ held.T
+    sizes = np.bincount(rows, minlength=len(texts))
+    np.fill_diagonal(common, sizes)  # runs that no other text has were left out
+    return common / np.maximum(sizes[:, None] + sizes - common, 1)
+
+
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, ["text"]):
         signature = signatures(batch.column("text").to_pylist(), BANDS * ROWS)
@@ -106,7 +132,7 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.isfinite(signature[:, 0])
         ends = np.append(0, np.cumsum(full * BANDS)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), lists], ["doc_id", "digest", "bands"])
+        yield batch.select(["doc_id", "digest", "size"]).append_column("bands", lists)
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +141,19 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def _join_classes(block: pa.Table) -> pa.Table:
+    """Links (a, b) between the labels of classes that near texts of the block connect, one per class at most."""
+    labels = block.column("label").combine_chunks().dictionary_encode()
+    own = labels.indices.to_numpy()
+    near = (mutual_overlaps(block.column("text").to_pylist()) >= SIMILARITY) | (own[:, None] == own)
+    root, before = own, None
+    while before is None or (root != before).any():
+        root, before = np.where(near, root, len(own)).min(axis=1), root
+    joined, at = np.unique(own, return_index=True)
+    moved = root[at] != joined
+    return pa.table({"a": labels.dictionary.take(pa.array(joined[moved])), "b": labels.dictionary.take(pa.array(root[at][moved]))})
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label each node of the links (a, b) with the smallest node it is connected to: (node, label).
 
@@ -148,11 +187,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     text. NULL and texts without words are near nothing: each row is its own
     class. An empty table gives no rows.
     """
-    texts = docs.select("doc_id", digest(F.col("text")).alias("digest"), "text")
-    signed = stored(texts.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>"), "signatures")
-    nodes = stored(signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "texts")
+    texts = docs.select("doc_id", digest(F.col("text")).alias("digest"), F.octet_length("text").alias("size"), "text")
+    signed = stored(texts.mapInArrow(_sign, "doc_id long, digest binary, size int, bands array<long>"), "signatures")
+    nodes = stored(signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands")), "texts")
 
-    members = nodes.select("digest", F.explode("bands").alias("key"))
+    members = nodes.select("digest", "size", F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(F.min("digest").alias("leader"), F.max("digest").alias("last")).where("leader != last").drop("last")
     members = stored(members.join(buckets, "key"), "buckets")
     led = members.where("digest != leader").select(F.col("leader").alias("a"), F.col("digest").alias("b")).distinct()
@@ -163,13 +202,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = stored(_near(led, held), "links")
     labels = components(links)
 
-    split = members.join(labels, members.digest == labels.node, "left").select("key", "digest", "leader", F.coalesce("label", "digest").alias("label"))
-    mixed = split.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    rest = stored(split.where("digest != leader").join(mixed, "key").select("key", "digest", "label"), "unsettled")
-    across = (rest.select("key", F.col("digest").alias("a"), F.col("label").alias("la"))
-              .join(rest.select("key", F.col("digest").alias("b"), F.col("label").alias("lb")), "key")
-              .where("la < lb").select("a", "b").distinct())
-    more = stored(_near(across, held), "links")
+    others = members.where("digest != leader").join(labels, F.col("digest") == F.col("node"), "left").select("key", "digest", "size", F.coalesce("label", "digest").alias("label"))
+    more = stored(_blocks(others).join(held, "digest").select("key", "low", "high", "label", "text")
+                  .groupBy("key", "low", "high").applyInArrow(_join_classes, "a binary, b binary"), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
 
@@ -180,6 +215,23 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             .select("doc_id", "digest", F.when(F.col("class_digest").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("class_digest", "digest").alias("class_digest")))
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Texts of the buckets (key) that hold several classes, each text once for every two blocks it takes part in.
+
+    Buckets with the same texts count once. A bucket has as many blocks as keep each
+    near ``BLOCK_TEXTS`` texts and ``BATCH_BYTES`` bytes; any two of its texts meet in
+    some pair (low, high) of blocks.
+    """
+    buckets = (members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("texts"),
+                                          F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("digest")).alias("set"))
+               .where("least != most").groupBy("set", "texts", "bytes").agg(F.min("key").alias("key"))
+               .select("key", F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / BATCH_BYTES)).alias("blocks")))
+    own = members.join(buckets, "key").withColumn("own", F.pmod(F.xxhash64("digest"), "blocks"))
+    partners = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
+    return (own.withColumn("other", F.explode(partners))
+            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "digest", "label"))
+
+
 def _near(pairs: DataFrame, held: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of digests whose texts overlap enough."""
     left = held.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
