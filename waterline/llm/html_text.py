@@ -33,11 +33,13 @@ BLOCKS = set("address article aside blockquote body dd details div dl dt fieldse
 NEVER = RAW | set("head nav aside form button select input dialog menu svg canvas object audio video footer".split())
 NEVER_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
 NEVER_CLASSES = set("ad ads advert adverts advertisement sponsored promo cookie cookies consent notice popup modal newsletter subscribe "
-                    "sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond disqus related share social".split())
+                    "sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond disqus related share social "
+                    "ad-slot ad-container ad-banner cookie-banner cookie-notice cookie-consent newsletter-signup site-sidebar widget-area nav-menu main-nav "
+                    "site-nav comments-area comments-section comment-list related-posts related-articles share-buttons social-links social-share".split())
+WHOLE = {"html", "body", "main", "article"}
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>""", re.S)
 _SAID = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_PART = re.compile(r"[^a-z0-9]+")
 
 
 @dataclass
@@ -60,12 +62,20 @@ class Page:
 
 
 def unwanted(name: str, attributes: str, scope: int) -> bool:
+    """Whether an element never holds an article's text, by its name, its role or a whole class name.
+
+    Names such as ``with-sidebar`` tell of a page's layout. Elements that hold all
+    of a page or article stay whatever their class.
+    """
     if name in NEVER or (name == "header" and not scope):
         return True
     if "=" in attributes:
         for key, *values in _SAID.findall(attributes):
-            words = set(_PART.split("".join(values).lower()))
-            if words & (NEVER_ROLES if key.lower() == "role" else NEVER_CLASSES):
+            words = set("".join(values).lower().replace("_", "-").split())
+            if key.lower() == "role":
+                if words & NEVER_ROLES:
+                    return True
+            elif name not in WHOLE and words & NEVER_CLASSES:
                 return True
     return False
 
