@@ -2,10 +2,10 @@
 
 Elements that never hold an article's text (menus, forms, adverts and the like)
 go by their name, role or class. Site templates go by repetition: every element
-outside an article is hashed with all it contains, Spark counts on how many
-different pages of a host each hash occurs, and elements that recur on many of
-them are deleted. Text inside an article element stays even if it recurs, since
-sites publish the same article more than once.
+is hashed with all it contains, Spark counts on how many different pages of a
+host each hash occurs, and elements that recur are deleted, inside articles too.
+Sites publish the same article more than once, so pages or articles with the same
+text count once, and an article is never deleted as a whole.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from waterline.llm.common import bounded, stored
 
 MIN_PAGES = 5
-MIN_SHARE = 0.2
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style title textarea noscript template iframe".split())
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "header hr html li main menu nav ol option p pre section summary table tbody tfoot thead tr ul caption".split())
+CELLS = set("dd dt li td th tr".split())
 NEVER = RAW | set("head nav aside form button select input dialog menu svg canvas object audio video footer".split())
 NEVER_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
 NEVER_CLASSES = set("ad ads advert adverts advertisement sponsored promo cookie cookies consent notice popup modal newsletter subscribe "
@@ -44,21 +44,34 @@ _SAID = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 
 @dataclass
 class Element:
-    """An open element: whether it is dropped, its scope (2 in an article, 1 in the main part, else 0), what it holds."""
+    """An open element: whether it is dropped, its scope (1 in an article or the main part, else 0), what it holds.
+
+    ``inline`` has the elements inside it that are deleted only if no text stands beside them.
+    """
 
     name: str
     dropped: bool
     scope: int
     first: int
+    seen: int
     content: list[bytes] = field(default_factory=list)
+    inline: list[tuple[int, int, int]] = field(default_factory=list)
+    says: bool = False
+    whole: bool = False
 
 
 @dataclass
 class Page:
-    """Text pieces with the scope they stand in, and the hashed elements outside articles with the pieces they span."""
+    """Text pieces, the hashed elements with the pieces they span and the text they stand in, and the articles' spans."""
 
-    pieces: list[tuple[str | None, int]] = field(default_factory=list)
+    pieces: list[str | None] = field(default_factory=list)
     elements: list[tuple[int, int, int]] = field(default_factory=list)
+    contexts: list[int] = field(default_factory=list)
+    articles: list[tuple[int, int]] = field(default_factory=list)
+
+
+def hashed(parts: Iterable[bytes]) -> int:
+    return int.from_bytes(blake2b(b"\0".join(parts), digest_size=8).digest(), "big", signed=True)
 
 
 def unwanted(name: str, attributes: str, scope: int) -> bool:
@@ -83,25 +96,41 @@ def unwanted(name: str, attributes: str, scope: int) -> bool:
 def parse(html: str) -> Page:
     """Read a page once, closing what it leaves open as browsers do."""
     page, at = Page(), 0
-    stack, open_names = [Element("", False, 0, 0)], Counter()
+    stack, open_names = [Element("", False, 0, 0, 0)], Counter()
 
     def say(text: str) -> None:
         top = stack[-1]
         if text and not top.dropped:
-            page.pieces.append((text, top.scope))
-        if text.strip() and top.scope < 2:
+            page.pieces.append(text)
+        if text.strip():
+            top.says = True
             top.content.append(text.strip().encode())
 
+    def place(done: Element) -> None:
+        """Give the elements seen since ``done`` opened, and in no article of their own, its text as context."""
+        context = hashed(" ".join(p.split()).encode() for p in page.pieces[done.first:] if p and p.strip())
+        page.contexts += [None] * (len(page.elements) - len(page.contexts))
+        for k in range(done.seen, len(page.elements)):
+            if page.contexts[k] is None:
+                page.contexts[k] = context
+
     def close() -> None:
         done = stack.pop()
         open_names[done.name] -= 1
-        if done.scope < 2 and done.content:
-            key = blake2b(b"\0".join([done.name.encode(), *done.content]), digest_size=8).digest()
-            stack[-1].content.append(key)
-            if not done.dropped:
-                page.elements.append((int.from_bytes(key, "big", signed=True), done.first, len(page.pieces)))
-        if done.name in BLOCKS:
-            page.pieces.append((None, 0))
+        above, block = stack[-1], done.name in BLOCKS
+        inline = [] if done.says else done.inline
+        if done.content:
+            key = hashed([done.name.encode(), *done.content])
+            above.content.append(key.to_bytes(8, "big", signed=True))
+            if not done.dropped and not done.whole and done.name != "article" and done.name not in CELLS:
+                (page.elements if block else inline).append((key, done.first, len(page.pieces)))
+        (page.elements if block else above.inline).extend(inline)
+        if done.name == "article" and not done.dropped:
+            place(done)
+            page.articles.append((done.first, len(page.pieces)))
+        above.whole |= done.whole or (done.name == "article" and not done.dropped)
+        if block:
+            page.pieces.append(None)
 
     while token := _TOKEN.search(html, at):
         say(html[at:token.start()])
@@ -125,7 +154,7 @@ def parse(html: str) -> Page:
                     close()
                 if stack[-1].name == "p":
                     close()
-            page.pieces.append((None, 0))
+            page.pieces.append(None)
         if name in VOID:
             continue
         if name in RAW:
@@ -133,29 +162,33 @@ def parse(html: str) -> Page:
             at = end.end() if end else len(html)
             continue
         top = stack[-1]
-        scope = max(top.scope, 2 if name == "article" else 1 if name == "main" else 0)
-        stack.append(Element(name, top.dropped or unwanted(name, attributes, top.scope), scope, len(page.pieces)))
+        scope = max(top.scope, int(name in ("article", "main")))
+        stack.append(Element(name, top.dropped or unwanted(name, attributes, top.scope), scope, len(page.pieces), len(page.elements)))
         open_names[name] += 1
     say(html[at:])
     while len(stack) > 1:
         close()
+    if not stack[0].says:
+        page.elements += stack[0].inline
+    place(stack[0])
     return page
 
 
 def main_text(page: Page, templates: set[int]) -> str:
-    """The blocks of the innermost scope that has text, without template elements, one per line."""
+    """The blocks without template elements, one per line. An article of which nothing would be left stays whole."""
     gone = bytearray(len(page.pieces))
     for key, start, end in page.elements:
         if key in templates:
             gone[start:end] = b"\1" * (end - start)
-    kept = [(text, scope) for (text, scope), g in zip(page.pieces, gone) if text is None or (scope == 2 or not g)]
-    best = max((scope for text, scope in kept if text and text.strip()), default=0)
+    for start, end in page.articles if templates else ():
+        if all(g for text, g in zip(page.pieces[start:end], gone[start:end]) if text and text.strip()):
+            gone[start:end] = bytes(end - start)
     blocks, block = [], []
-    for text, scope in [*kept, (None, 0)]:
+    for text, g in [*zip(page.pieces, gone), (None, 0)]:
         if text is None:
             blocks.append(" ".join(unescape("".join(block)).split()))
             block = []
-        elif scope == best:
+        elif not g:
             block.append(text)
     return "\n".join(b for b in blocks if b)
 
@@ -164,25 +197,36 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def page_key() -> Column:
+    """Equal for equal pages of one host."""
+    return F.xxhash64(host(F.col("url")), "html")
+
+
 def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, ["html"]):
-        found = [sorted({key for key, _, _ in parse(h or "").elements}) for h in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), pa.array(found, pa.list_(pa.int64()))], ["host", "page", "keys"])
+        keys, contexts = [], []
+        for html in batch.column("html").to_pylist():
+            page = parse(html or "")
+            found = sorted({(key, context) for (key, _, _), context in zip(page.elements, page.contexts)})
+            keys.append([key for key, _ in found])
+            contexts.append([context for _, context in found])
+        longs = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("site"), batch.column("page"), pa.array(keys, longs), pa.array(contexts, longs)],
+                                         ["site", "page", "keys", "contexts"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """The hashes of each host's template elements: (site, templates).
+    """The hashes of the template elements on each page that has some: (page, templates).
 
-    An element counts once for each different page. It is a template if at least
-    MIN_PAGES pages and MIN_SHARE of the host's pages have it, so a host has no
-    more of them than a few pages have elements.
+    An element is a template if it stands in at least MIN_PAGES different texts of
+    its host: those of articles, or of pages for elements outside articles.
     """
-    hashed = stored(pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
-                    .mapInArrow(_hashes, "host string, page long, keys array<long>").dropDuplicates(["host", "page"]), "elements")
-    totals = hashed.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("pages"))
-    counts = hashed.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
-    return (counts.join(totals, F.col("host") == F.col("site")).where(F.col("n") >= MIN_SHARE * F.col("pages"))
-            .groupBy("site").agg(F.collect_list("key").alias("templates")))
+    hashes = stored(pages.select(F.xxhash64(host(F.col("url"))).alias("site"), page_key().alias("page"), "html")
+                    .mapInArrow(_hashes, "site long, page long, keys array<long>, contexts array<long>").dropDuplicates(["page"]), "elements")
+    found = hashes.select("site", "page", F.explode(F.arrays_zip("keys", "contexts")).alias("e")).select("site", "page", "e.keys", "e.contexts")
+    often = (found.select("site", "keys", "contexts").distinct().groupBy("site", "keys").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= MIN_PAGES).select("site", "keys"))
+    return found.join(often, ["site", "keys"]).groupBy("page").agg(F.collect_set("keys").alias("templates"))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +243,8 @@ def extract(pages: DataFrame) -> DataFrame:
     one host. Repeated rows give repeated results; an empty table gives none.
     """
     pages = pages.select("page_id", "url", "html")
-    templates = stored(site_templates(pages), "templates")
-    return (pages.join(templates, host(F.col("url")) == F.col("site"), "left").select("page_id", "url", "html", "templates")
+    templates = stored(site_templates(pages), "templates").withColumnRenamed("page", "_page")
+    return (pages.join(templates, page_key() == F.col("_page"), "left").select("page_id", "url", "html", "templates")
             .mapInArrow(_extract, "page_id long, url string, text string"))
 
 
