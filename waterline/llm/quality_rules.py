@@ -4,9 +4,10 @@ SQL expressions count the words, symbols, repeated lines and words in repeated
 five-word windows of a document. Documents that fail a firm rule go. The
 failures of softer rules are summed per host, and the host's failure rate is
 drawn towards the rate of all hosts by a beta prior fitted to their spread, so
-that a host with few documents isn't judged by chance. A document that fails a
-soft rule goes too if its host's shrunken rate is high; one that passes all
-rules stays, whatever its host.
+that a host with few documents isn't judged by chance. The shrunken rate sets how
+strict the soft rules are for the host's documents: their limits hold as they are
+where it is average or worse, and are wider the better the host is. A document that
+passes all rules stays, whatever its host.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
-MAX_HOST_RATE = 0.5
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,6 +55,11 @@ def repeated_words(words: Column) -> Column:
     return let(let(words, windows), count)
 
 
+def soft_failure(m: Column, width: Column | float = 1.0) -> Column:
+    """Whether the counts exceed the soft limits, which are ``width`` times as wide as usual."""
+    return (m["n_symbols"] > width * MAX_SYMBOLS_PER_WORD * m["n_words"]) | (m["n_dup_lines"] > width * MAX_DUPLICATE_LINES * m["n_lines"])
+
+
 def measures(text: Column) -> Column:
     """The counts of one text and whether it fails the firm and the soft rules; NULL counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -69,30 +75,36 @@ def measures(text: Column) -> Column:
 
     def judged(m: Column) -> Column:
         firm = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-        soft = (m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"]) | (m["lines"]["repeated"] > MAX_DUPLICATE_LINES * m["lines"]["all"])
         return F.struct(m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
                         m["lines"]["repeated"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-                        firm.alias("base_failed"), (firm | soft).alias("failed"))
+                        firm.alias("base_failed"), m["lines"]["all"].alias("n_lines"))
+
+    def finished(m: Column) -> Column:
+        return F.struct(*(m[c].alias(c) for c in COUNTS), m["base_failed"].alias("base_failed"),
+                        (m["base_failed"] | soft_failure(m)).alias("failed"), m["n_lines"].alias("n_lines"))
 
-    return let(let(F.array_remove(F.split(text, f"{SPACE}+"), ""), counted), judged)
+    return let(let(let(F.array_remove(F.split(text, f"{SPACE}+"), ""), counted), judged), finished)
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """The shrunken failure rate of each host: (host, host_rate).
+    """The shrunken failure rate of each host and how wide the soft limits are there: (host, host_rate, width).
 
     The prior's mean is the rate of all documents. Its weight, in documents,
-    follows from how much more the hosts' rates differ than chance explains.
+    follows from how much more the hosts' rates differ than chance explains. The
+    limits widen with the square of how much lower than the mean a host's rate is.
     """
     hosts = measured.groupBy(F.col("_host").alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("_rules.failed").cast("long")).alias("k"))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.count("*").alias("hosts")).first()
     if not total.n:
-        return hosts.select("host", F.lit(0.0).alias("host_rate"))
+        return hosts.select("host", F.lit(0.0).alias("host_rate"), F.lit(1.0).alias("width"))
     mean = total.k / total.n
     spread = hosts.agg(F.sum(F.col("n") * (F.col("k") / F.col("n") - mean) ** 2)).first()[0] / total.n
     beyond_chance = spread - mean * (1 - mean) * total.hosts / total.n
     weight = mean * (1 - mean) / beyond_chance - 1 if beyond_chance > 0 else float("inf")
     weight = min(max(weight, 1.0), float(total.n))
-    return hosts.select("host", ((F.col("k") + weight * mean) / (F.col("n") + weight)).alias("host_rate"))
+    rates = hosts.select("host", ((F.col("k") + weight * mean) / (F.col("n") + weight)).alias("host_rate"))
+    better = F.when(F.col("host_rate") < mean, mean / F.col("host_rate")).otherwise(1.0)
+    return rates.withColumn("width", better * better)
 
 
 def judge(docs: DataFrame, *columns: str) -> DataFrame:
@@ -104,10 +116,10 @@ def judge(docs: DataFrame, *columns: str) -> DataFrame:
     """
     columns = columns or tuple(docs.columns)
     measured = stored(docs.select(*columns, measures(F.col("text")).alias("_rules"), F.col("source").alias("_host")), "rules")
-    rates = stored(host_rates(measured).select(F.col("host").alias("_name"), F.col("host_rate").alias("_rate")), "hosts")
+    rates = stored(host_rates(measured).select(F.col("host").alias("_name"), F.col("host_rate").alias("_rate"), F.col("width").alias("_width")), "hosts")
     joined = measured.join(rates, F.col("_host").eqNullSafe(F.col("_name")), "left")
-    keep = ~F.col("_rules.base_failed") & ~(F.col("_rules.failed") & (F.col("_rate") > MAX_HOST_RATE))
-    return joined.select(*columns, F.struct("_rules.*", F.col("_rate").alias("host_rate"), keep.alias("kept")).alias("_rules"))
+    keep = ~F.col("_rules.base_failed") & ~soft_failure(F.col("_rules"), F.col("_width"))
+    return joined.select(*columns, F.struct(*(f"_rules.{c}" for c in [*COUNTS, "base_failed", "failed"]), F.col("_rate").alias("host_rate"), keep.alias("kept")).alias("_rules"))
 
 
 def passing(docs: DataFrame) -> DataFrame:
