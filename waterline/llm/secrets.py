@@ -73,18 +73,22 @@ def find_secrets(docs: DataFrame, *columns: str) -> DataFrame:
     is_secret = F.col("rank").isin([ORDER.index(k) for k in ("assign", "hex", "key")])
     weak = F.col("rank") >= len(FIRM)
     linked = _beside(parts.where(is_secret & weak), parts.where(~is_secret)).union(_beside(parts.where(~is_secret & weak), parts.where(is_secret)))
-    linked = stored(linked.groupBy(F.col("_digest").alias("_text")).agg(F.collect_list(F.struct("start", "rank", "end")).alias("_linked")), "linked")
+    linked = stored(linked.groupBy(F.col("_digest").alias("_text")).agg(F.collect_set(F.struct("start", "rank", "end")).alias("_linked")), "linked")
     joined = scanned.join(linked, F.col("_digest") == F.col("_text"), "left")
     every = F.array_sort(F.concat("_firm", F.coalesce("_linked", F.array().cast(SPANS))))
     return joined.select(*columns, "_firm", every.alias("_spans"))
 
 
 def _beside(candidates: DataFrame, others: DataFrame) -> DataFrame:
-    """The candidates that start within SCOPE code points of one of the others in the same text."""
-    block = F.floor(F.col("start") / SCOPE)
-    a = candidates.withColumn("block", block)
-    b = others.select(F.col("_digest").alias("text"), F.col("start").alias("near"), F.explode(F.array(block - 1, block, block + 1)).alias("reach"))
-    return a.join(b, (a._digest == b.text) & (a.block == b.reach) & (F.abs(a.start - b.near) <= SCOPE), "left_semi").drop("block")
+    """The candidates with at most SCOPE code points between them and one of the others in the same text.
+
+    A candidate comes once for each block of the text in which it meets one.
+    """
+    first, last = F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE)
+    a = candidates.withColumn("block", F.explode(F.sequence(first, last)))
+    b = others.select(F.col("_digest").alias("text"), F.col("start").alias("from"), F.col("end").alias("to"), F.explode(F.sequence(first - 1, last + 1)).alias("reach"))
+    gap = F.greatest(a.start - b["to"], b["from"] - a.end)
+    return a.join(b, (a._digest == b.text) & (a.block == b.reach) & (gap <= SCOPE), "left_semi").drop("block")
 
 
 def described(found: Column) -> Column:
