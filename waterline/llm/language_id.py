@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterline.llm.common import bounded, bounded_sample
+from waterline.llm.common import bounded
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 TRAINING_TEXTS = 3000
+LEAST_PER_LANGUAGE = 100
 WINDOWS_PER_TEXT = 2
 EPOCHS = 6
 BLOCK = 128
@@ -120,16 +121,37 @@ def _training_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.string()), pa.array([b for _, b in found], pa.binary())], ["lang", "bytes"])
 
 
+def quota(counts: list[int]) -> float:
+    """How many texts a language may give, so that all give about TRAINING_TEXTS; what small ones leave goes to the others."""
+    left, level = TRAINING_TEXTS, 0.0
+    for k, n in enumerate(sorted(counts)):
+        level = left / (len(counts) - k)
+        if n > level:
+            break
+        left, level = left - n, float(n)
+    return max(level, LEAST_PER_LANGUAGE)
+
+
+def training_texts(labelled: DataFrame) -> DataFrame:
+    """Different texts of every language, chosen by their hash: all of a small language and about ``quota`` of others."""
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("hash"))
+    counts = usable.select("lang", "hash").distinct().groupBy("lang").count().collect()
+    level = quota([r["count"] for r in counts])
+    limits = labelled.sparkSession.createDataFrame([(r.lang, int(min(1.0, level / r["count"]) * (1 << 30))) for r in counts], "lang string, below long")
+    return (usable.join(F.broadcast(limits), "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("below"))
+            .dropDuplicates(["lang", "hash"]).select("lang", "text"))
+
+
 def train(labelled: DataFrame) -> ByteNetwork | None:
     """A network that learns from ``text`` and ``lang``; None if no row has both.
 
-    It learns from about TRAINING_TEXTS texts, chosen by a hash of the text, and
-    up to WINDOWS_PER_TEXT windows spread over each.
+    It learns every language that a row is labelled with, from up to WINDOWS_PER_TEXT
+    windows spread over each of the ``training_texts``.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    rows = bounded_sample(usable, "text", TRAINING_TEXTS).mapInArrow(_training_windows, "lang string, bytes binary").toPandas()
+    rows = training_texts(labelled).mapInArrow(_training_windows, "lang string, bytes binary").toPandas()
     if not len(rows):
         return None
+    rows = rows.sort_values(["lang", "bytes"])
     languages = sorted(set(rows["lang"]))
     x = np.frombuffer(b"".join(rows["bytes"]), np.uint8).reshape(-1, WINDOW)
     return ByteNetwork(languages).train(x, np.searchsorted(languages, rows["lang"].to_numpy(str)))
