@@ -19,6 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waterline.llm.common import stored
+from waterline.llm.near_duplicates import digest, duplicate_classes
+
 CAPACITY = 16_384
 BLOCK_ROWS = 10_000
 SCHEMA = "doc_id long, piece int, start long, length long, sequence long, position long"
@@ -88,6 +91,14 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return pack(docs, F.length("text"), F.xxhash64("text"))
 
 
+def pack_raw_texts(docs: DataFrame) -> DataFrame:
+    """Pack documents that may have near duplicates, by their texts' code points; each class of near duplicates is a cluster."""
+    classes = duplicate_classes(docs).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.xxhash64("class_digest").alias("_class")).distinct()
+    sized = docs.select("doc_id", "source", F.length("text").alias("_length"), digest(F.col("text")).alias("_own"))
+    joined = sized.join(classes, sized.doc_id.eqNullSafe(classes._id) & (sized._own == classes._digest), "left")
+    return pack(stored(joined.select("doc_id", "source", "_length", "_class"), "clusters"), F.col("_length"), F.col("_class"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in the training sequences."""
-    return pack_texts(spark.read.parquet(f"{root}/documents.parquet"))
+    return pack_raw_texts(spark.read.parquet(f"{root}/documents.parquet"))
