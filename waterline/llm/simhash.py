@@ -165,13 +165,19 @@ def _connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def linked(fingerprints: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all different fingerprints with ``DISTANCE`` or fewer differing bits."""
+    """Links (a, b) that connect all different fingerprints with ``DISTANCE`` or fewer differing bits.
+
+    Every key goes on to be compared, ``keys`` giving about 35 per fingerprint however
+    many there are; only keys with more than ``BLOCK`` fingerprints are repeated, once
+    for each other block.
+    """
     keyed = fingerprints.select("fingerprint").distinct().mapInArrow(_spread, "key int, fingerprint long")
-    blocks = (keyed.groupBy("key").count().where("count > 1")
-              .select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")))
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    partners = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
-    placed = (keyed.join(blocks, "key").withColumn("own", own).withColumn("other", F.explode(partners))
+    large = (keyed.groupBy("key").count().where(F.col("count") > BLOCK)
+             .select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")))
+    own, one = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.array(F.lit(0).cast("long"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("own"))
+    placed = (keyed.join(large, "key", "left").withColumn("own", F.coalesce(own, F.lit(0)))
+              .withColumn("other", F.explode(F.when(F.col("blocks").isNull(), one).otherwise(others)))
               .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "fingerprint"))
     return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_connect, "a long, b long")
 
