@@ -19,6 +19,14 @@ DAILY_SECONDS = 86400
 # Stored read tables keep this many months, floored to the first of the month.
 RETENTION_MONTHS = 13
 
+# Registers count to this many units; a fall from one range to the other is a wrap.
+REGISTER_SIZE = 1_000_000
+WRAP_FROM = 900_000
+WRAP_BELOW = 100_000
+
+# Hourly estimates bridge gaps of up to this many hours between readings.
+MAX_BRIDGED_HOURS = 72
+
 # Leak detection: trailing window in hours and the flow that clears an account.
 LEAK_WINDOW_HOURS = 24
 LEAK_MIN_FLOW = 5

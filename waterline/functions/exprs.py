@@ -57,6 +57,11 @@ def midnight(c) -> Column:
     return F.to_date(col(c)).cast("timestamp_ntz")
 
 
+def start_of_hour(c) -> Column:
+    """The clock hour that a zone-less timestamp lies in."""
+    return midnight(c) + F.make_dt_interval(hours=F.hour(col(c)))
+
+
 def holds_on(start, end, day: dt.date) -> Column:
     """``start <= day <= end``; a NULL bound fails."""
     d = F.lit(day)

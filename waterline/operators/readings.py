@@ -19,11 +19,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterline import config
-from waterline.functions.exprs import as_text, seconds_between, ts_literal
+from waterline.functions.exprs import as_text, col, seconds_between, start_of_hour, ts_literal
 
 DAY = "_day"
 
@@ -95,16 +95,19 @@ def _order(ts: str, value: str, ties: Sequence[str]):
 
 def with_previous_reading(readings: DataFrame, key: Sequence[str], ts: str = "reading_datetime",
                           value: str = "reading_value", ties: Sequence[str] = (),
-                          dedupe: bool = True) -> DataFrame:
+                          dedupe: bool = True, largest: bool = False) -> DataFrame:
     """Add ``prev_ts`` and ``prev_value``: the preceding reading of the same key.
 
     Readings are ordered by time, then value (NULL first), then ``ties``. With
-    ``dedupe`` the rows are made distinct first, in the same shuffle.
+    ``dedupe`` the rows are made distinct first, in the same shuffle; with
+    ``largest`` only the largest value of each time is left, and no other column.
     """
     key = list(key)
     order_cols = [ts, value, *ties]
     base = readings.withColumn(DAY, F.to_date(ts)).repartition(*key, DAY)
-    if dedupe:
+    if largest:
+        base = base.groupBy(*key, DAY, ts).agg(F.max(value).alias(value))
+    elif dedupe:
         base = base.distinct()
     day_window = Window.partitionBy(*key, DAY).orderBy(*_order(ts, value, ties))
     within = (base
@@ -144,6 +147,43 @@ def add_delta(rows: DataFrame, ts: str = "reading_datetime", value: str = "readi
             .withColumn("read_interval", seconds_between(ts, "prev_ts")))
 
 
+def metered(value, previous) -> Column:
+    """Water between two register values: their difference, with a full turn added where the register wrapped."""
+    later, earlier = col(value), col(previous)
+    wrapped = (earlier >= config.WRAP_FROM) & (later < config.WRAP_BELOW)
+    return later - earlier + F.when(wrapped, F.lit(config.REGISTER_SIZE)).otherwise(F.lit(0))
+
+
+def both_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
+    """Readings of both feeds that have a time and a value: feed, meter, time and value."""
+    a = feed_a.select(F.lit("A").alias("feed"), "meter_id", "reading_datetime", "reading_value")
+    b = feed_b.select(F.lit("B").alias("feed"), "meter_id", F.col("read_date_time").alias("reading_datetime"), F.col("reading").alias("reading_value"))
+    return a.unionByName(b).where(F.col("reading_datetime").isNotNull() & F.col("reading_value").isNotNull())
+
+
+def estimated_hours(readings: DataFrame, key: Sequence[str], max_gap_hours: int = config.MAX_BRIDGED_HOURS) -> DataFrame:
+    """Consumption per key and clock hour, with the water between two readings spread evenly over the time between them.
+
+    Readings further apart than ``max_gap_hours`` are not bridged. An hour is measured
+    if the meter has readings at both its ends, otherwise ``estimated``. The hours of a
+    meter add up to the differences of its readings.
+    """
+    ts, prev, hour = F.col("reading_datetime"), F.col("prev_ts"), F.col("hour_start")
+    one_hour = F.make_dt_interval(hours=F.lit(1))
+    length = F.timestamp_diff("MICROSECOND", prev, ts)
+    spans = (with_previous_reading(readings, key, largest=True)
+             .where(length <= max_gap_hours * config.HOURLY_SECONDS * 1_000_000)
+             .withColumn("_used", metered("reading_value", "prev_value").cast("double") / length))
+    first = start_of_hour("prev_ts")
+    last = F.timestamp_diff("HOUR", first, ts - F.expr("INTERVAL '0.000001' SECOND")).cast("int")
+    hours = (spans.withColumn("_nth", F.explode(F.sequence(F.lit(0), last)))
+             .withColumn("hour_start", first + F.make_dt_interval(hours=F.col("_nth"))))
+    shared = F.timestamp_diff("MICROSECOND", F.greatest(prev, hour), F.least(ts, hour + one_hour))
+    return (hours.groupBy(*key, "hour_start")
+            .agg(F.sum(F.col("_used") * shared).alias("consumption"),
+                 (~(F.bool_or(prev == hour) & F.bool_or(ts == hour + one_hour))).alias("estimated")))
+
+
 def conform_reads(rows: DataFrame) -> DataFrame:
     """Stored-table types: NULL value, consumption and interval become 0; interval as int."""
     return (rows

@@ -46,6 +46,13 @@ def hourly_load_profile(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
         F.count(F.lit(1)).alias("readings"))
 
 
+def estimated_hourly_consumption(spark: SparkSession, root: str, max_gap_hours: int = config.MAX_BRIDGED_HOURS) -> DataFrame:
+    """Hourly consumption per head-end meter without holes: missing and off-hour readings are bridged."""
+    t = Tables(spark, root)
+    return rd.estimated_hours(rd.both_feeds(t.feed_a, t.feed_b), ["feed", "meter_id"], max_gap_hours).select(
+        "feed", "meter_id", "hour_start", "consumption", "estimated")
+
+
 def minimum_night_flow(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Lowest hourly flow per meter and night (readings stamped 01:00 to 04:59)."""
     rows = loads.union_feeds(spark, root, as_of).where(F.hour("reading_datetime").between(1, 4))
