@@ -76,6 +76,53 @@ def premise_dimension(installations: DataFrame, devices: DataFrame, contracts: D
             .distinct())
 
 
+def _periods(rows: DataFrame, starts: list[str], ends: list[str], columns: list[str]) -> DataFrame:
+    """The columns with the time, ``from_day`` to ``to_day``, in which all ranges hold; a NULL bound fails."""
+    known = rows.dropna(subset=[*starts, *ends])
+    return (known.select(*columns, F.greatest(*starts).alias("from_day"), F.least(*ends).alias("to_day"))
+            .where("from_day <= to_day"))
+
+
+def _occupancies(contracts: DataFrame) -> DataFrame:
+    return contracts.select("equipmentnumber", "register", *CONTRACT_COLS, F.col("devicelocation").alias("contract_location"),
+                            F.col("devicevaliditystartdate").alias("contract_start"), F.col("devicevalidityenddate").alias("contract_end"),
+                            "utilitiesmoveindate", "utilitiesmoveoutdate")
+
+
+def location_periods(locations: DataFrame, devices: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Every device and occupant that a known location has had, with the days on which both were valid."""
+    devs = devices.withColumn("functionallocation", F.col("devicelocation"))
+    rows = (locations.select("functionallocation").distinct().join(devs, "functionallocation")
+            .join(_occupancies(contracts), ["equipmentnumber", "register"]))
+    return _periods(rows, ["devicevaliditystartdate", "contract_start", "utilitiesmoveindate"],
+                    ["devicevalidityenddate", "contract_end", "utilitiesmoveoutdate"],
+                    ["functionallocation", *DEVICE_COLS, *CONTRACT_COLS])
+
+
+def premise_periods(installations: DataFrame, devices: DataFrame, contracts: DataFrame,
+                    sewer_division: str = config.SEWER_DIVISION) -> DataFrame:
+    """Every device, register and occupant that a premise's water installations have had, with the days on which all were valid."""
+    inst = (installations.where(F.col("division") != F.lit(sewer_division))
+            .select(F.col("utilitiespremise").alias("utilities_premise"), F.col("utilitiesinstallation").alias("installation")).distinct())
+    rows = inst.join(devices, "installation").join(_occupancies(contracts), ["equipmentnumber", "register"]) \
+        .withColumn("functionallocation", F.col("contract_location"))
+    return _periods(rows, ["devicevaliditystartdate", "registervaliditystartdate", "contract_start", "utilitiesmoveindate"],
+                    ["devicevalidityenddate", "registervalidityenddate", "contract_end", "utilitiesmoveoutdate"],
+                    ["utilities_premise", "functionallocation", *DEVICE_COLS, *CONTRACT_COLS])
+
+
+def enrich_as_of_reading(readings: DataFrame, periods: DataFrame, place: str) -> DataFrame:
+    """Distinct readings with the devices and occupants valid at their ``place`` on the day of the reading.
+
+    What is valid is found once per place and day. Readings are then joined on both, so
+    a place with many meters is spread over as many tasks as it has days.
+    """
+    dated = readings.withColumn("_day", F.to_date("reading_datetime"))
+    valid = (dated.select(place, "_day").distinct().join(periods, place)
+             .where(F.col("_day").between(F.col("from_day"), F.col("to_day"))).drop("from_day", "to_day").distinct())
+    return dated.repartition(place, "_day").distinct().join(valid, [place, "_day"]).drop("_day")
+
+
 def enrich_by_location(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Readings keyed by ``functionallocation`` paired with every valid device and occupant there."""
     return readings.join(dimension, on="functionallocation")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterline import config
-from waterline.functions.exprs import iso_instant_to_utc, iso_utc_text, ts_literal
-from waterline.operators import delivery
-from waterline.plans import billing
+from waterline.functions.exprs import as_text, iso_instant_to_utc, iso_utc_text, ts_literal
+from waterline.operators import delivery, detect
+from waterline.plans import billing, loads
 from waterline.schemas import AUDIT_SCHEMA
 from waterline.session import work_path
 from waterline.sources.tables import Tables
@@ -108,12 +108,16 @@ def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
                          & (account == F.col("contractaccount")), F.lit(False))).alias("matches"))
 
 
+def _status() -> Column:
+    """The response status of a delivery attempt; NULL if there was no response."""
+    text = F.regexp_extract("event_result_info1", r"^\(POST .*\) (\d+)$", 1)
+    return F.when(text != "", text.cast("long"))
+
+
 def alert_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily delivery outcomes per alert type: attempts, accepted, rejected, transport failures."""
     audit = Tables(spark, root).alerts_audit
-    status_text = F.regexp_extract("event_result_info1", r"^\(POST .*\) (\d+)$", 1)
-    status = F.when(status_text != "", status_text.cast("long"))
-    rows = audit.select("event_type", F.to_date("created_at").alias("sent_date"), status.alias("_s"))
+    rows = audit.select("event_type", F.to_date("created_at").alias("sent_date"), _status().alias("_s"))
     return rows.groupBy("event_type", "sent_date").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("_s").between(200, 299), 1)).alias("delivered"),
@@ -129,3 +133,14 @@ def repeat_alert_accounts(spark: SparkSession, root: str, min_days: int = 3) ->
             .agg(F.count_distinct(day).cast("int").alias("alert_days"), F.min(day).alias("first_day"),
                  F.max(day).alias("last_day"), F.count(F.lit(1)).alias("attempts"))
             .where(F.col("alert_days") >= min_days))
+
+
+def leak_alert_outcomes(spark: SparkSession, root: str, as_of=AS_OF, min_flow: float = config.LEAK_MIN_FLOW) -> DataFrame:
+    """When the flow of each alerted account first stopped, and how much water ran until then."""
+    account = ["businesspartnernumber", "contractaccount"]
+    delivered = Tables(spark, root).alerts_audit.where((F.col("event_type") == "leakAlert") & _status().between(200, 299))
+    alerts = delivered.groupBy(*account, F.to_date("created_at").alias("alert_date")).agg(F.min("created_at").alias("alerted_at"))
+    flows = (loads.union_feeds(spark, root, as_of).withColumn("contractaccount", as_text("contractaccount"))
+             .join(alerts.select(*account).distinct(), account, "left_semi")
+             .groupBy(*account, "feed", "headend_meter_id", "reading_datetime").agg(F.max("consumption").alias("consumption")))
+    return detect.flow_after(alerts, flows, account, min_flow)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waterline import config
-from waterline.functions.exprs import strip_leading_zeros, ts_literal, whole_days_between
+from waterline.functions.exprs import as_text, strip_leading_zeros, ts_literal, whole_days_between
 from waterline.operators import billing as bl
-from waterline.operators import detect
+from waterline.operators import detect, enrich
 from waterline.plans import loads
 from waterline.sources.tables import Tables
 
@@ -163,3 +163,37 @@ def bill_vs_ami_reconciliation(spark: SparkSession, root: str, period_from: dt.d
     ami = F.coalesce(F.col("_ami"), F.lit(0)).cast("decimal(38,2)")
     return out.select(*pid, "billed", ami.alias("ami_usage"),
                       (ami - F.col("billed")).cast("decimal(38,3)").alias("difference"))
+
+
+def scheduled_billing_reads(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 1),
+                            last: dt.date = dt.date(2024, 2, 29), as_of=AS_OF) -> DataFrame:
+    """Each active register's AMI reading on its scheduled read dates; a date without one needs a manual read.
+
+    The expected reads are laid out first and matched with the places whose meters can
+    fill them. Readings come in reduced to the last of each meter and day.
+    """
+    t = Tables(spark, root)
+    register = ["meter_id", "installation", "register"]
+    slot = [*register, "scheduled_date"]
+    dates = t.read_schedule.select(F.col("meterreadingunit").alias("meter_reading_unit"), F.col("scheduledmeterreadingdate").alias("scheduled_date")) \
+        .where(F.col("scheduled_date").between(F.lit(first), F.lit(last))).distinct()
+    slots = (t.meters.where(F.col("isactive") == config.ACTIVE_FLAG).select(*register)
+             .join(t.billing_reads.select(*register, "meter_reading_unit").distinct(), register)
+             .join(dates, "meter_reading_unit").select(*slot).distinct())
+
+    def found(feed: str, readings: DataFrame, dimension: DataFrame, place: str) -> DataFrame:
+        held = F.col("reading_datetime") >= ts_literal(first), F.col("reading_datetime") < ts_literal(last + dt.timedelta(days=1))
+        latest = (readings.where(held[0] & held[1] & F.col("reading_value").isNotNull())
+                  .groupBy("headend_meter_id", place, F.to_date("reading_datetime").alias("scheduled_date"))
+                  .agg(F.max(F.struct("reading_datetime", "reading_value")).alias("read")))
+        places = dimension.select(place, strip_leading_zeros("equipmentnumber").alias("meter_id"), "installation", "register").distinct()
+        return (slots.join(places, register).join(latest, [place, "scheduled_date"])
+                .groupBy(*slot, F.lit(feed).alias("feed"), "headend_meter_id").agg(F.max("read").alias("read")))
+
+    today = config.as_date(as_of)
+    a = t.feed_a.select(F.col("meter_id").alias("headend_meter_id"), as_text("customer_id").alias("functionallocation"), "reading_datetime", "reading_value")
+    b = t.feed_b.select(F.col("meter_id").alias("headend_meter_id"), as_text("account_id").alias("utilities_premise"),
+                        F.col("read_date_time").alias("reading_datetime"), F.col("reading").alias("reading_value"))
+    reads = found("A", a, enrich.location_dimension(t.locations, t.devices, t.contracts, today), "functionallocation").unionByName(
+        found("B", b, enrich.premise_dimension(t.installations, t.devices, t.contracts, today), "utilities_premise"))
+    return slots.join(reads, slot, "left").select(*slot, "feed", "headend_meter_id", "read.reading_datetime", "read.reading_value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waterline import config
 from waterline.functions.exprs import as_text, strip_leading_zeros
 from waterline.operators import enrich
+from waterline.operators.groups import connected
 from waterline.sources.tables import Tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -37,6 +38,40 @@ def enrich_by_premise(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
                                              config.as_date(as_of))
 
 
+def enrich_as_of_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of both feeds with the device and customer valid when each was taken."""
+    t = Tables(spark, root)
+    columns = ["headend_meter_id", "utilities_premise", "functionallocation", "reading_datetime", "reading_value",
+               *enrich.DEVICE_COLS, *enrich.CONTRACT_COLS]
+    a = enrich.enrich_as_of_reading(
+        t.feed_a.select(F.col("meter_id").alias("headend_meter_id"), as_text("customer_id").alias("functionallocation"), "reading_datetime", "reading_value"),
+        enrich.location_periods(t.locations, t.devices, t.contracts), "functionallocation")
+    b = enrich.enrich_as_of_reading(
+        t.feed_b.select(F.col("meter_id").alias("headend_meter_id"), as_text("account_id").alias("utilities_premise"),
+                        F.col("read_date_time").alias("reading_datetime"), F.col("reading").alias("reading_value")),
+        enrich.premise_periods(t.installations, t.devices, t.contracts), "utilities_premise")
+    a = a.withColumn("utilities_premise", F.lit(None).cast("string"))
+    return a.select(F.lit("A").alias("feed"), *columns).unionByName(b.select(F.lit("B").alias("feed"), *columns))
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with the group that shared partners, account numbers and premises put them in.
+
+    Rows with the same account number always belong together, so groups are sought
+    among account numbers, which meet at partners and premises.
+    """
+    rows = Tables(spark, root).connection_contracts
+    number, partner, premise = "connection_contract_number", "business_partner_number", "premise_id"
+    meeting = F.explode(F.array(F.struct(F.lit("partner").alias("kind"), F.col(partner).alias("id")),
+                                F.struct(F.lit("premise").alias("kind"), F.col(premise).alias("id"))))
+    links = rows.select(F.col(number).alias("node"), meeting.alias("hub")).where("hub.id IS NOT NULL")
+    groups = connected(links).select(F.col("node").alias(number), F.col("label").alias("group_id"))
+    accounts = rows.select(partner, number).distinct().join(groups, number)
+    sizes = accounts.groupBy("group_id").agg(F.count("*").alias("accounts"))
+    places = rows.join(groups, number).groupBy("group_id").agg(F.count_distinct(premise).alias("premises"))
+    return accounts.join(sizes.join(places, "group_id"), "group_id").select(partner, number, "group_id", "accounts", "premises")
+
+
 def unmatched_readings(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Feed A readings that enrichment drops, with the first reason each fails."""
     t = Tables(spark, root)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,3 +65,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run's output, under the shared folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/waterline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so a lost executor costs a reread only."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
