@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waterline import config
 from waterline.functions.exprs import as_text, strip_leading_zeros, ts_literal, whole_days_between
 from waterline.operators import billing as bl
-from waterline.operators import detect, enrich
-from waterline.plans import loads
+from waterline.operators import detect, enrich, readings
+from waterline.plans import enrichment, loads
 from waterline.sources.tables import Tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -197,3 +197,37 @@ def scheduled_billing_reads(spark: SparkSession, root: str, first: dt.date = dt.
     reads = found("A", a, enrich.location_dimension(t.locations, t.devices, t.contracts, today), "functionallocation").unionByName(
         found("B", b, enrich.premise_dimension(t.installations, t.devices, t.contracts, today), "utilities_premise"))
     return slots.join(reads, slot, "left").select(*slot, "feed", "headend_meter_id", "read.reading_datetime", "read.reading_value")
+
+
+def move_out_settlements(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 2, 29),
+                         as_of=AS_OF) -> DataFrame:
+    """What to bill customers who move out: the water metered from their last bill to their last day.
+
+    An occupancy without readings needs a manual read. Only readings at the places of
+    these occupancies are enriched, and each meter is summed up in one aggregation.
+    """
+    t = Tables(spark, root)
+    who = ["equipmentnumber", "register", "businesspartnernumber", "contractaccount"]
+    occupancy = [*who, "utilitiesmoveindate", "utilitiesmoveoutdate"]
+    ended = t.contracts.select(*occupancy).where(F.col("utilitiesmoveoutdate").between(F.lit(first), F.lit(last))
+                                                 & (F.col("utilitiesmoveoutdate") >= F.col("utilitiesmoveindate"))).distinct()
+    reads = t.billing_reads.where(F.col("meter_reading_reason") == config.PERIODIC_REASON)
+    billed = (ended.join(reads.select("meter_id", "register", "meter_reading_time"),
+                         (strip_leading_zeros("equipmentnumber") == reads.meter_id) & (ended.register == reads.register), "left")
+              .where("meter_reading_time IS NULL OR to_date(meter_reading_time) BETWEEN utilitiesmoveindate AND utilitiesmoveoutdate")
+              .groupBy(*[ended[c] for c in occupancy]).agg(F.max("meter_reading_time").alias("last_billed_time")))
+    settled = ended.join(billed, occupancy, "left")
+    contracts = t.contracts.join(ended, who, "left_semi")
+    since = F.col("reading_datetime") >= ts_literal(config.retention_cutoff(as_of))
+    rows = enrichment.readings_as_of(t, contracts).where(since & F.col("reading_value").isNotNull())
+
+    read = F.struct("reading_datetime", "reading_value")
+    key = [*occupancy, "last_billed_time"]
+    largest = rows.groupBy(*who, "feed", "headend_meter_id", "reading_datetime").agg(F.max("reading_value").alias("reading_value"))
+    used = (settled.join(largest, who).where(F.to_date("reading_datetime").between(F.col("utilitiesmoveindate"), F.col("utilitiesmoveoutdate")))
+            .groupBy(*key, "feed", "headend_meter_id")
+            .agg(F.coalesce(F.max(F.when(F.col("reading_datetime") <= F.col("last_billed_time"), read)), F.min(read)).alias("opening"), F.max(read).alias("closing")))
+    final = readings.metered("closing.reading_value", "opening.reading_value").cast("decimal(19,3)")
+    return settled.join(used.drop("last_billed_time"), occupancy, "left").select(
+        *key, "feed", "headend_meter_id", F.col("opening.reading_datetime").alias("opening_time"), F.col("opening.reading_value").alias("opening_value"),
+        F.col("closing.reading_datetime").alias("closing_time"), F.col("closing.reading_value").alias("closing_value"), final.alias("final_usage"))

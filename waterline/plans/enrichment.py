@@ -41,15 +41,20 @@ def enrich_by_premise(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def enrich_as_of_reading(spark: SparkSession, root: str) -> DataFrame:
     """Readings of both feeds with the device and customer valid when each was taken."""
     t = Tables(spark, root)
+    return readings_as_of(t, t.contracts)
+
+
+def readings_as_of(t: Tables, contracts: DataFrame) -> DataFrame:
+    """Readings of both feeds with the device and, of these contracts, the customer valid when each was taken."""
     columns = ["headend_meter_id", "utilities_premise", "functionallocation", "reading_datetime", "reading_value",
                *enrich.DEVICE_COLS, *enrich.CONTRACT_COLS]
     a = enrich.enrich_as_of_reading(
         t.feed_a.select(F.col("meter_id").alias("headend_meter_id"), as_text("customer_id").alias("functionallocation"), "reading_datetime", "reading_value"),
-        enrich.location_periods(t.locations, t.devices, t.contracts), "functionallocation")
+        enrich.location_periods(t.locations, t.devices, contracts), "functionallocation")
     b = enrich.enrich_as_of_reading(
         t.feed_b.select(F.col("meter_id").alias("headend_meter_id"), as_text("account_id").alias("utilities_premise"),
                         F.col("read_date_time").alias("reading_datetime"), F.col("reading").alias("reading_value")),
-        enrich.premise_periods(t.installations, t.devices, t.contracts), "utilities_premise")
+        enrich.premise_periods(t.installations, t.devices, contracts), "utilities_premise")
     a = a.withColumn("utilities_premise", F.lit(None).cast("string"))
     return a.select(F.lit("A").alias("feed"), *columns).unionByName(b.select(F.lit("B").alias("feed"), *columns))
 

@@ -13,16 +13,18 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waterline import config
-from waterline.functions.exprs import midnight, ts_literal
+from waterline.functions.exprs import arrival_time, midnight, ts_literal
 from waterline.operators import billing as bl
 from waterline.operators import detect
 from waterline.operators import loads as ld
+from waterline.operators.delivery import AcceptingTransport
 from waterline.plans import enrichment
-from waterline.plans.alerts import HIGH_USAGE_URL, LEAK_URL
-from waterline.schemas import NEXT_READ_SCHEMA, PROJECTION_SCHEMA, READS_SCHEMA
-from waterline.session import work_path
+from waterline.plans.alerts import HIGH_USAGE_URL, LEAK_URL, deliver_and_audit
+from waterline.schemas import AUDIT_SCHEMA, NEXT_READ_SCHEMA, PROJECTION_SCHEMA, READS_SCHEMA
+from waterline.session import saved, work_path
 from waterline.sources.tables import Tables
 from waterline.streaming.alerts import AlertEmitter
 from waterline.tables.snapshot import CommitResult, SnapshotTable
@@ -89,6 +91,56 @@ def restart_hourly_feed_b(table: SnapshotTable, feed_b: DataFrame, installations
     return replace_tail(table, "B", mark, rows, skip_if_empty=True)
 
 
+CORRECTIONS_SCHEMA = ("feed string, headend_meter_id string, reading_datetime timestamp_ntz, change string, "
+                      "old_consumption decimal(18,2), new_consumption decimal(18,2)")
+
+
+def correct_late_readings(table: SnapshotTable, feed: str, feed_rows: DataFrame, readings: DataFrame,
+                          hourly: Callable[[DataFrame], DataFrame], loaded_until: dt.datetime,
+                          cadence: int = config.HOURLY_SECONDS) -> DataFrame:
+    """Repair hours up to the stored mark that readings arrived too late for, and return what changed.
+
+    ``feed_rows`` are the feed's rows with their arrival, ``readings`` the same rows in
+    the form that ``hourly`` makes hourly rows of, and ``loaded_until`` is the arrival
+    time up to which the table was loaded (rows without a readable one count as later).
+    A reading changes at most the hours from its own time to one cadence later, so only
+    the days around late readings are computed again, for their meters alone, and
+    compared with the stored rows. Days on which a consumption differs are rewritten for
+    these meters; all others stay as they are, and a second run finds nothing.
+    """
+    spark, mark = table.spark, table_watermark(table, feed)
+    if mark is None:
+        return spark.createDataFrame([], CORRECTIONS_SCHEMA)
+    time, until = F.col("reading_datetime"), ts_literal(mark)
+    in_time = F.coalesce(arrival_time("ingest_watermark") <= ts_literal(loaded_until), F.lit(False))
+    ts = "reading_datetime" if feed == "A" else "read_date_time"
+    late = feed_rows.where(~in_time & (F.col(ts) <= until)).select("meter_id", F.col(ts).alias("t"))
+    changes_until = F.col("t") + F.make_dt_interval(secs=F.lit(cadence))
+    touched = saved(late.select(F.col("meter_id").alias("headend_meter_id"), F.explode(F.array(F.to_date("t"), F.to_date(changes_until))).alias("day")).distinct(), "late-days")
+    context = touched.select(F.col("headend_meter_id").alias("meter_id"), F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.where(time <= until).withColumn("day", F.to_date(time)).join(touched, ["headend_meter_id", "day"], "left_semi").drop("day")
+
+    near = readings.withColumn("day", F.to_date(time)).join(context, ["meter_id", "day"], "left_semi").drop("day")
+    fresh = saved(of_touched(hourly(near)), "late-hours")
+    stored = of_touched(table.read(feed=feed, day_to=mark.date()))
+    key = ["headend_meter_id", "reading_datetime"]
+    old = stored.groupBy(*key).agg(F.max("consumption").alias("old_consumption"))
+    new = fresh.groupBy(*key).agg(F.max("consumption").alias("new_consumption"))
+    change = (F.when(F.col("old_consumption").isNull(), "added").when(F.col("new_consumption").isNull(), "removed").otherwise("changed"))
+    found = saved(old.join(new, key, "full").where(~F.col("old_consumption").eqNullSafe(F.col("new_consumption")))
+                  .select(F.lit(feed).alias("feed"), *key, change.alias("change"), "old_consumption", "new_consumption"), "corrections")
+
+    days = found.select(F.to_date(time).alias("day")).distinct()
+
+    def of_days(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.to_date(time)).join(days, "day", "left_semi").drop("day")
+
+    table.upsert(feed, of_days(old.select(*key).union(new.select(*key)).distinct()), of_days(fresh))
+    return found
+
+
 def reload_daily_feed_a(table: SnapshotTable, feed_a: DataFrame, locations: DataFrame,
                         devices: DataFrame, contracts: DataFrame, end: dt.date,
                         lookback_days: int = -2, as_of=AS_OF) -> CommitResult:
@@ -126,14 +178,15 @@ class JobFailed(RuntimeError):
 
 def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
              enabled: Iterable[str] = JOBS, transport: Callable | None = None,
-             headers: dict[str, str] | None = None) -> DataFrame:
+             headers: dict[str, str] | None = None, repeat_alerts: bool = False) -> DataFrame:
     """Run the enabled jobs for one run date in their fixed order; report rows written by each.
 
     Outputs go to stored tables under ``out``: hourly and daily reads, readings
     that match no device or customer, next reads and projections. Hourly loads go
     on from the newest stored reading. Later jobs read the tables earlier jobs
     wrote. With a ``transport``, alerts not yet accepted for the run date are
-    delivered and audited there too; without one they are only counted.
+    delivered and audited there too; without one they are only counted. With
+    ``repeat_alerts`` every alert is sent again, accepted before or not.
     """
     enabled = set(enabled)
     unknown = enabled - set(JOBS)
@@ -182,7 +235,11 @@ def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
         full_refresh(SnapshotTable(spark, f"{out}/{name}", rows.schema, partitioned=False), rows)
 
     def send(alerts: DataFrame, alert_type: str, url: str) -> int:
-        if transport is not None:
+        alerts = saved(alerts, f"{alert_type}-alerts")
+        if transport is not None and repeat_alerts:
+            audit = SnapshotTable(spark, f"{out}/alerts_audit", AUDIT_SCHEMA, partitioned=False)
+            deliver_and_audit(alerts, alert_type, url, audit, as_of, transport, headers)
+        elif transport is not None:
             AlertEmitter(spark, out, alert_type, url, transport, headers, as_of).emit(alerts)
         return alerts.count()
 
@@ -221,3 +278,27 @@ def run_jobs(spark: SparkSession, root: str, out: str, as_of=AS_OF,
 def run_report(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Run all eight jobs into fresh tables under the shared work folder and report rows written."""
     return run_jobs(spark, root, work_path(spark, "run"), as_of)
+
+
+STORED_TABLES = ("hourly_reads", "daily_reads", "next_read", "projected_consumption", "alerts_audit",
+                 "unmatched_readings", "unmatched_premise_readings")
+
+
+def stored_rows(spark: SparkSession, out: str) -> DataFrame:
+    """How many rows each table of a run's folder holds; 0 for one never written."""
+    counts = None
+    for name in STORED_TABLES:
+        rows = SnapshotTable(spark, f"{out}/{name}", T.StructType(), partitioned=False).read()
+        count = rows.agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"), "rows_stored")
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
+def nightly_run(spark: SparkSession, root: str, out: str, as_of=AS_OF, transport: Callable | None = None,
+                headers: dict[str, str] | None = None) -> DataFrame:
+    """One night's run on the tables under ``out``: all jobs, every alert posted and audited; returns ``stored_rows``.
+
+    Without a transport the stand-in service that accepts every request is used.
+    """
+    run_jobs(spark, root, out, as_of, transport=transport or AcceptingTransport(), headers=headers, repeat_alerts=True)
+    return stored_rows(spark, out)

@@ -8,6 +8,7 @@ the hourly table, where a meter has at most one row per hour in retention.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from waterline import config
 from waterline.functions.exprs import arrival_time, seconds_between, ts_literal
 from waterline.operators import readings as rd
+from waterline.operators.changes import RESULT as CHANGES
+from waterline.operators.changes import change_points
 from waterline.plans import loads
+from waterline.session import saved
 from waterline.sources.tables import Tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -212,3 +216,67 @@ def heavy_hitters(rows: DataFrame, key: str, share: float, tracked: int = 10_000
     found = rows.agg(F.expr(f"approx_top_k({key}, {int(2 / share)}, {tracked})").alias("top"), F.count(key).alias("n"))
     return (found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= 0.75 * share * F.col("n"))
             .select(F.col("t.item").alias(key), F.col("t.count").alias("est_rows"), (F.col("t.count") / F.col("n")).alias("share")))
+
+
+def daily_meter_sketches(spark: SparkSession, root: str, log_buckets: int = 14) -> DataFrame:
+    """One small summary per feed and day of the meters that reported, as a HyperLogLog sketch."""
+    t = Tables(spark, root)
+    rows = (t.feed_a.select(F.lit("A").alias("feed"), F.to_date("reading_datetime").alias("day"), "meter_id")
+            .unionByName(t.feed_b.select(F.lit("B").alias("feed"), F.to_date("read_date_time").alias("day"), "meter_id")))
+    return rows.where(F.col("day").isNotNull()).groupBy("feed", "day").agg(F.hll_sketch_agg("meter_id", log_buckets).alias("meters"))
+
+
+def meters_in_window(sketches: DataFrame, days: int = 30) -> DataFrame:
+    """Meters that reported in the ``days`` up to each day with a summary, merged from the summaries alone.
+
+    Summaries of the same day are merged as well, so days can be added in parts, and
+    adding a part twice changes nothing.
+    """
+    ends = sketches.select("feed", F.col("day").alias("end_date")).distinct()
+    spread = sketches.select("feed", F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("end_date"), "meters")
+    return (spread.join(ends, ["feed", "end_date"], "left_semi").groupBy("feed", "end_date")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("meters")).alias("meters")))
+
+
+def rolling_reporting_meters(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Approximate number of distinct meters reporting in the ``days`` up to each day, within 5 %."""
+    return meters_in_window(saved(daily_meter_sketches(spark, root), "meter-sketches"), days)
+
+
+def consumption_change_points(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """When the daily use of a meter shifted for good, with its usual use before and after.
+
+    A meter's days are gathered into one row; the daily load window bounds their number.
+    """
+    days = (loads.combined_daily(spark, root, as_of)
+            .groupBy("feed", "headend_meter_id", F.to_date("reading_datetime").alias("day"))
+            .agg((F.max("consumption") * 100).cast("long").alias("hundredths")))
+    series = days.groupBy("feed", "headend_meter_id").agg(F.sort_array(F.collect_list(F.struct("day", "hundredths"))).alias("days"))
+    return series.mapInArrow(change_points, CHANGES)
+
+
+def leak_rule_backtest(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 4), last: dt.date = dt.date(2024, 3, 1),
+                       window_days: Sequence[int] = (1, 2, 3), flows: Sequence[int] = (2, 5, 10, 20), as_of=AS_OF) -> DataFrame:
+    """How many accounts the leak rule would have alerted each midnight, for several windows and minimum flows.
+
+    The lowest consumption of each account and day answers every window and flow.
+    """
+    account = ["businesspartnernumber", "contractaccount"]
+    since = dt.datetime.combine(first, dt.time()) - dt.timedelta(days=max(window_days))
+    midnight_after = F.date_add(F.to_date(F.col("reading_datetime") - F.expr("INTERVAL '0.000001' SECOND")), 1)
+    days = (loads.union_feeds(spark, root, as_of, since).where(F.col("reading_datetime") > ts_literal(since))
+            .groupBy(*account, midnight_after.alias("day")).agg(F.min("consumption").alias("least")))
+    windows = days.withColumn("window", F.explode(F.lit(list(window_days))))
+    nights = (windows.withColumn("run_date", F.explode(F.sequence("day", F.date_add("day", F.col("window") - 1))))
+              .where(F.col("run_date").between(F.lit(first), F.lit(last)))
+              .groupBy(*account, "window", "run_date").agg(F.min("least").alias("least")))
+    order = Window.partitionBy(*account, "window").orderBy("run_date")
+    night_before = F.when(F.lag("run_date").over(order) == F.date_sub("run_date", 1), F.lag("least").over(order))
+    key = ["run_date", "window", "minimum_flow"]
+    alerted = (nights.withColumn("before", night_before).withColumn("minimum_flow", F.explode(F.lit(list(flows))))
+               .where(F.col("least") > F.col("minimum_flow")).groupBy(*key)
+               .agg(F.count("*").alias("accounts"), F.count_if(~F.coalesce(F.col("before") > F.col("minimum_flow"), F.lit(False))).alias("new_accounts")))
+    grid = (spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
+            .withColumn("window", F.explode(F.lit(list(window_days)))).withColumn("minimum_flow", F.explode(F.lit(list(flows)))))
+    return grid.join(alerted, key, "left").select("run_date", (F.col("window") * 24).cast("int").alias("window_hours"), F.col("minimum_flow").cast("int"),
+                                                  *[F.coalesce(c, F.lit(0)).alias(c) for c in ("accounts", "new_accounts")])
