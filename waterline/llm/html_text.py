@@ -3,8 +3,9 @@
 Elements that never hold an article's text (menus, forms, adverts and the like)
 go by their name, role or class. Site templates go by repetition: every element
 is hashed with all it contains, Spark counts on how many different pages of a
-host each hash occurs, and elements that recur are deleted, inside articles too.
-Sites publish the same article more than once, so pages or articles with the same
+host each hash occurs, and elements that recur are deleted. Inside an article only
+boxes go (``div``, ``section``, lists and the like): a heading or paragraph may well
+stand in several articles. Sites publish the same article more than once, so pages or articles with the same
 text count once, and an article is never deleted as a whole.
 """
 
@@ -31,14 +32,19 @@ BLOCKS = set("address article aside blockquote body dd details div dl dt fieldse
              "header hr html li main menu nav ol option p pre section summary table tbody tfoot thead tr ul caption".split())
 CELLS = set("dd dt li td th tr".split())
 NEVER = RAW | set("head nav aside form button select input dialog menu svg canvas object audio video footer".split())
+BOXES = set("div section ul ol dl table figure details fieldset blockquote".split())
 NEVER_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
 NEVER_CLASSES = set("ad ads advert adverts advertisement sponsored promo cookie cookies consent notice popup modal newsletter subscribe "
-                    "sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments respond disqus related share social "
+                    "sidebar menu nav navbar navigation breadcrumb breadcrumbs respond related share social "
                     "ad-slot ad-container ad-banner cookie-banner cookie-notice cookie-consent newsletter-signup site-sidebar widget-area nav-menu main-nav "
-                    "site-nav comments-area comments-section comment-list related-posts related-articles share-buttons social-links social-share".split())
+                    "site-nav related-posts related-articles share-buttons social-links social-share".split())
+# Names of reader comments, such as comment-body or disqus_thread, but not of a page that merely has them.
+COMMENTS = re.compile(r"(?:^|-)(?:comments?|disqus)(?:area|body|box|form|list|section|thread|wrap(?:per)?)?(?:-|$)")
+STATES = re.compile(r"(?:^|-)(?:with|has|have|no|hide|show|open|closed|enabled|disabled)(?:-|$)")
 WHOLE = {"html", "body", "main", "article"}
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>""", re.S)
+_MAIN_PARTS = re.compile(r"<(?:(/form)|article|main|h1)\b", re.I)
 _SAID = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -88,15 +94,24 @@ def unwanted(name: str, attributes: str, scope: int) -> bool:
             if key.lower() == "role":
                 if words & NEVER_ROLES:
                     return True
-            elif name not in WHOLE and words & NEVER_CLASSES:
+            elif name not in WHOLE and (words & NEVER_CLASSES or any(COMMENTS.search(w) and not STATES.search(w) for w in words)):
                 return True
     return False
 
 
 def parse(html: str) -> Page:
     """Read a page once, closing what it leaves open as browsers do."""
-    page, at = Page(), 0
+    page, at, final = Page(), 0, max(html.rfind(">"), html.rfind("<!--"))
     stack, open_names = [Element("", False, 0, 0, 0)], Counter()
+    waiting: list[int] = []
+    part = _MAIN_PARTS.search(html)
+
+    def wraps_page() -> bool:
+        """Whether a form that starts here holds an article, the main part or the first heading."""
+        nonlocal part
+        if part and part.start() < at:
+            part = _MAIN_PARTS.search(html, at)
+        return part is not None and not part[1]
 
     def say(text: str) -> None:
         top = stack[-1]
@@ -108,11 +123,12 @@ def parse(html: str) -> Page:
 
     def place(done: Element) -> None:
         """Give the elements seen since ``done`` opened, and in no article of their own, its text as context."""
-        context = hashed(" ".join(p.split()).encode() for p in page.pieces[done.first:] if p and p.strip())
-        page.contexts += [None] * (len(page.elements) - len(page.contexts))
-        for k in range(done.seen, len(page.elements)):
-            if page.contexts[k] is None:
-                page.contexts[k] = context
+        waiting.extend(range(len(page.contexts), len(page.elements)))
+        page.contexts += [0] * (len(page.elements) - len(page.contexts))
+        if waiting and waiting[-1] >= done.seen:
+            context = hashed(" ".join(p.split()).encode() for p in page.pieces[done.first:] if p and p.strip())
+            while waiting and waiting[-1] >= done.seen:
+                page.contexts[waiting.pop()] = context
 
     def close() -> None:
         done = stack.pop()
@@ -122,7 +138,8 @@ def parse(html: str) -> Page:
         if done.content:
             key = hashed([done.name.encode(), *done.content])
             above.content.append(key.to_bytes(8, "big", signed=True))
-            if not done.dropped and not done.whole and done.name != "article" and done.name not in CELLS:
+            template = done.name in BOXES if done.scope else done.name not in CELLS
+            if template and not done.dropped and not done.whole and done.name != "article":
                 (page.elements if block else inline).append((key, done.first, len(page.pieces)))
         (page.elements if block else above.inline).extend(inline)
         if done.name == "article" and not done.dropped:
@@ -132,7 +149,7 @@ def parse(html: str) -> Page:
         if block:
             page.pieces.append(None)
 
-    while token := _TOKEN.search(html, at):
+    while at <= final and (token := _TOKEN.search(html, at)):
         say(html[at:token.start()])
         at = token.end()
         closing, name, attributes = token.group(1, 2, 3) if token.group(2) else token.group(4, 5, 6)
@@ -146,7 +163,7 @@ def parse(html: str) -> Page:
                 if last == name:
                     break
             continue
-        if name == "br":
+        if name in ("br", "td", "th"):
             say(" ")
         if name in BLOCKS:
             if open_names["p"] > 0 and stack[-1].name not in BLOCKS - {"p"}:
@@ -163,7 +180,8 @@ def parse(html: str) -> Page:
             continue
         top = stack[-1]
         scope = max(top.scope, int(name in ("article", "main")))
-        stack.append(Element(name, top.dropped or unwanted(name, attributes, top.scope), scope, len(page.pieces), len(page.elements)))
+        dropped = top.dropped or (unwanted(name, attributes, top.scope) and not (name == "form" and wraps_page()))
+        stack.append(Element(name, dropped, scope, len(page.pieces), len(page.elements)))
         open_names[name] += 1
     say(html[at:])
     while len(stack) > 1:
