@@ -86,3 +86,11 @@ def feed_a_daily_stream_job(spark: SparkSession, out_root: str, locations, devic
     today = config.as_date(as_of)
     dim = enrich.location_dimension(locations, devices, contracts, today)
     return DailyStream(spark, out_root, "A", ld.feed_a_readings, dim, end or today, lookback_days, as_of)
+
+
+def feed_b_daily_stream_job(spark: SparkSession, out_root: str, installations, devices, contracts,
+                            as_of=config.DEFAULT_AS_OF, end: dt.date | None = None,
+                            lookback_days: int = config.DAILY_LOOKBACK_FEED_B) -> DailyStream:
+    today = config.as_date(as_of)
+    dim = enrich.premise_dimension(installations, devices, contracts, today)
+    return DailyStream(spark, out_root, "B", ld.feed_b_readings, dim, end or today, lookback_days, as_of)

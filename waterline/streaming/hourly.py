@@ -2,8 +2,9 @@
 
 Each micro-batch (``foreachBatch``) is applied as an upsert:
 
-1. The batch's distinct readings that the per-meter reading state does not
-   hold yet are the new readings; repeats change nothing.
+1. Readings older than retention are left out, so a meter whose clock was reset
+   doesn't open years of state. Of the others, the batch's distinct readings that
+   the per-meter reading state does not hold yet are new; repeats change nothing.
 2. A stored hourly row depends only on readings at most one cadence before
    it (a row further from its predecessor is purged), so a new reading at
    ``t`` can change only the rows at ``t`` and in ``(t, t + cadence]``.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waterline import config
+from waterline.functions.exprs import ts_literal
 from waterline.operators import enrich
 from waterline.operators import loads as ld
 from waterline.operators import readings as rd
@@ -77,7 +79,9 @@ class HourlyStream:
 
     def process(self, batch: DataFrame, epoch_id: int | None = None) -> int:
         """Apply one micro-batch; returns the number of new readings."""
-        rows = self._state_like(self.normalize(batch)).distinct()
+        step = F.make_dt_interval(secs=F.lit(self.cadence))
+        kept_from = config.retention_cutoff(self.as_of) - dt.timedelta(seconds=self.cadence)
+        rows = self._state_like(self.normalize(batch)).where(F.col("reading_datetime") >= ts_literal(kept_from)).distinct()
         span = rows.agg(F.min("reading_datetime"), F.max("reading_datetime")).first()
         if span[0] is None:
             return 0
@@ -85,9 +89,9 @@ class HourlyStream:
         days = rows.select("meter_id", F.to_date("reading_datetime").alias("_d")).distinct()
         near = (days.select("meter_id", F.explode(F.sequence(F.date_sub("_d", 1), F.date_add("_d", 1)))
                             .alias("_d")).distinct())
-        known = (self.state.read(feed=self.feed, day_from=lo, day_to=hi)
-                 .withColumn("_d", F.to_date("reading_datetime"))
-                 .join(near, ["meter_id", "_d"], "left_semi").drop("_d"))
+        dated = (self.state.read(feed=self.feed, day_from=lo, day_to=hi)
+                 .withColumn("_d", F.to_date("reading_datetime")).join(near, ["meter_id", "_d"], "left_semi"))
+        known = dated.drop("_d")
         cols = STATE_SCHEMA.fieldNames()
         new = rows.join(known, _eq_null_safe(rows, known, cols), "left_anti")
         new = new.cache()
@@ -96,10 +100,9 @@ class HourlyStream:
             new.unpersist()
             return 0
         times = new.select("meter_id", F.col("reading_datetime").alias("_t")).distinct()
-        later = (known.join(times, "meter_id")
-                 .where((F.col("reading_datetime") > F.col("_t"))
-                        & (F.col("reading_datetime") <= F.col("_t") + F.make_dt_interval(
-                            F.lit(0), F.lit(0), F.lit(0), F.lit(self.cadence))))
+        followed = times.withColumn("_d", F.explode(F.array_distinct(F.array(F.to_date("_t"), F.to_date(F.col("_t") + step)))))
+        later = (dated.join(followed, ["meter_id", "_d"])
+                 .where((F.col("reading_datetime") > F.col("_t")) & (F.col("reading_datetime") <= F.col("_t") + step))
                  .select("meter_id", "reading_datetime"))
         affected = (times.select("meter_id", F.col("_t").alias("reading_datetime"))
                     .unionByName(later).distinct())
