@@ -9,7 +9,6 @@ weighted by length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,9 +25,9 @@ TRAINING_TEXTS = 3000
 LEAST_PER_LANGUAGE = 100
 WINDOWS_PER_TEXT = 2
 EPOCHS = 6
+LEAST_STEPS = 150
 BLOCK = 128
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -58,8 +57,9 @@ class ByteNetwork:
         """Minimise the cross-entropy with Adam; only the place of a filter's best response learns."""
         rng, weights = np.random.default_rng(seed), [*self.filters, self.dense]
         means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-        for _ in range(EPOCHS):
-            for part in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
+        parts = max(1, len(x) // 64)
+        for _ in range(max(EPOCHS, -(-LEAST_STEPS // parts))):  # few texts are gone through more often
+            for part in np.array_split(rng.permutation(len(x)), parts):
                 bytes_, responses = x[part], self.responses(x[part])
                 best = [r.argmax(axis=1) for r in responses]
                 pooled = np.concatenate([r.max(axis=1) for r in responses], axis=1)
@@ -171,7 +171,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, *columns: str) -> Dat
         pairs = known.pairs() if known else []
         for batch in bounded(batches, ["text"]):
             texts = batch.column("text").to_pylist()
-            told = [k for k, t in enumerate(texts) if known and t and _LETTER.search(t)]
+            told = [k for k, t in enumerate(texts) if known and t and any(map(str.isalpha, t))]
             answer, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if told:
                 cut = [windows(texts[k].encode()) for k in told]

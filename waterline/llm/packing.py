@@ -1,8 +1,8 @@
 """Documents packed into training sequences of fixed capacity.
 
 A sequence never holds two documents of one source or of one duplicate cluster.
-Rows are dealt out evenly, whatever their source, and packed in the
-batches that Spark hands over. Within a batch the pieces go in by falling length: the open sequences are kept in the
+Rows are dealt out evenly, whatever their source, and packed in blocks
+of equal size. Within a block the pieces go in by falling length: the open sequences are kept in the
 order of their free room, and the search starts at the tightest one that is large
 enough and goes on to the next until one holds neither the piece's source nor its
 cluster. Both are bits of a sequence's map, so a test is a single operation.
@@ -54,10 +54,25 @@ def conflicts(sources: list, clusters: list) -> list[int]:
     return [sum(1 << bits.setdefault(x, len(bits)) for x in row if often[x] > 1) for row in named]
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows``, the last one with what is left, however they come."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        while batch.num_rows:
+            room = rows - sum(b.num_rows for b in held)
+            held.append(batch.slice(0, room))
+            batch = batch.slice(room)
+            if sum(b.num_rows for b in held) == rows:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _pack(capacity: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in regrouped(batches, BLOCK_ROWS):
             masks = conflicts(batch.column("source").to_pylist(), batch.column("cluster").to_pylist())
             placed = best_fit(batch.column("length").to_pylist(), masks, capacity)
             yield pa.RecordBatch.from_arrays(

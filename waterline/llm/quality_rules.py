@@ -26,6 +26,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
+MAX_WIDTH = 3.0
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -91,7 +92,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
 
     The prior's mean is the rate of all documents. Its weight, in documents,
     follows from how much more the hosts' rates differ than chance explains. The
-    limits widen with the square of how much lower than the mean a host's rate is.
+    limits widen with the square of how much lower than the mean a host's rate is,
+    up to MAX_WIDTH times.
     """
     hosts = measured.groupBy(F.col("_host").alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("_rules.failed").cast("long")).alias("k"))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.count("*").alias("hosts")).first()
@@ -104,7 +106,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
     weight = min(max(weight, 1.0), float(total.n))
     rates = hosts.select("host", ((F.col("k") + weight * mean) / (F.col("n") + weight)).alias("host_rate"))
     better = F.when(F.col("host_rate") < mean, mean / F.col("host_rate")).otherwise(1.0)
-    return rates.withColumn("width", better * better)
+    return rates.withColumn("width", F.least(better * better, F.lit(MAX_WIDTH)))
 
 
 def judge(docs: DataFrame, *columns: str) -> DataFrame:
