@@ -18,6 +18,7 @@ from waterline.llm.common import stored
 from waterline.llm.quality_rules import let
 
 SCOPE = 200
+BLOCK = 200
 GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
 # kind: pattern, group that holds the value, least length of the value
 FIRM = {
@@ -34,6 +35,11 @@ ORDER = [*FIRM, *WEAK]
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
+def blocks(found: Column) -> Column:
+    """Numbers of the blocks that hold an array's entries, so that no array grows by single entries to any length."""
+    return F.sequence(F.lit(0), F.floor(F.greatest(F.size(found) - 1, F.lit(0)) / BLOCK).cast("int"))
+
+
 def spans(text: Column, kind: str) -> Column:
     """Where a kind's matches stand, leftmost first and not overlapping, without those whose value is too short.
 
@@ -44,12 +50,23 @@ def spans(text: Column, kind: str) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.zip_with(F.zip_with(F.split(text, pattern), found, lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size"))),
                        values, lambda p, v: F.struct(p["gap"].alias("gap"), p["size"].alias("size"), F.length(v).alias("value")))
+
+    def place(held: Column) -> Column:
+        """The spans of some parts, from 0 on, and the length of them all."""
+        return F.aggregate(
+            held, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda acc, p: F.struct(
+                (acc["at"] + p["gap"] + p["size"]).alias("at"),
+                F.when(p["value"] < least, acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
+                    (acc["at"] + p["gap"]).alias("start"), F.lit(ORDER.index(kind)).alias("rank"), (acc["at"] + p["gap"] + p["size"]).alias("end"))))).alias("spans")))
+
+    def moved(found: Column, by: Column) -> Column:
+        return F.transform(found, lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end")))
+
     placed = F.aggregate(
-        F.filter(parts, lambda p: p["size"].isNotNull()), F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + p["gap"] + p["size"]).alias("at"),
-            F.when(p["value"] < least, acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + p["gap"]).alias("start"), F.lit(ORDER.index(kind)).alias("rank"), (acc["at"] + p["gap"] + p["size"]).alias("end"))))).alias("spans")),
+        let(F.filter(parts, lambda p: p["size"].isNotNull()), lambda held: F.transform(blocks(held), lambda k: place(F.slice(held, k * BLOCK + 1, BLOCK)))),
+        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
+        lambda acc, b: F.struct((acc["at"] + b["at"]).alias("at"), F.concat(acc["spans"], moved(b["spans"], acc["at"])).alias("spans")),
         lambda acc: acc["spans"])
     quick = {"access": text.contains("AKIA"), "hex": text.rlike(f"[0-9a-f]{{{least}}}"), "endpoint": text.contains("://")}.get(kind, text.rlike(pattern))
     return F.when(quick, placed).otherwise(F.array().cast(SPANS))
@@ -98,15 +115,29 @@ def described(found: Column) -> Column:
 
 
 def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
-    """The text with every stretch that spans cover replaced by ``mask``."""
-    pieces = F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["kept"]).otherwise(
-                F.concat(acc["kept"], F.array(text.substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))).alias("kept")),
-        lambda acc: F.concat(acc["kept"], F.array(text.substr(acc["at"] + 1, F.length(text)))))
-    return F.when(F.size(found) == 0, text).otherwise(F.array_join(pieces, ""))
+    """The text with every stretch that spans cover replaced by ``mask``.
+
+    The text is cut into stretches of one block of spans each, then at the spans.
+    """
+    def reach(spans_: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(spans_, lambda s: s["end"])), F.lit(0))
+
+    def pieces(part: Column, own: Column, start: Column) -> Column:
+        return F.aggregate(
+            own, F.struct(start.alias("at"), F.array().cast("array<string>").alias("kept")),
+            lambda acc, s: F.struct(
+                F.greatest(acc["at"], s["end"]).alias("at"),
+                F.when(s["start"] < acc["at"], acc["kept"]).otherwise(
+                    F.concat(acc["kept"], F.array(part.substr(acc["at"] - start + 1, s["start"] - acc["at"]), F.lit(mask)))).alias("kept")),
+            lambda acc: F.array_join(acc["kept"], ""))
+
+    def block(k: Column) -> Column:
+        start, own = reach(F.slice(found, F.lit(1), k * BLOCK)), F.slice(found, k * BLOCK + 1, BLOCK)
+        return let(F.struct(start.alias("start"), own.alias("own")), lambda b: let(
+            text.substr(b["start"] + 1, F.greatest(reach(b["own"]) - b["start"], F.lit(0))), lambda part: pieces(part, b["own"], b["start"])))
+
+    whole = F.concat(F.array_join(F.transform(blocks(found), block), ""), text.substr(reach(found) + 1, F.length(text)))
+    return F.when(F.size(found) == 0, text).otherwise(whole)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
