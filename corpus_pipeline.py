@@ -17,29 +17,45 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules and their host's verdict."""
+    """Documents that pass the quality rules and their host's verdict.
+
+    NULL and empty texts have no words and go. Repeated rows are judged alike.
+    """
     return quality_rules.passing(docs)
 
 
 def language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; texts without letters and undecided ones go."""
+    """Documents in a language that the labelled ones have.
+
+    NULL texts, texts without letters and undecided ones go; without any label, all do.
+    Repeated rows are judged alike.
+    """
     found = language_id.identify(docs, language_id.train(docs), *docs.columns)
     return found.where((F.col("_lang") != language_id.UNKNOWN) & (F.col("_lang_score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.
+
+    Texts without words, NULL ones included, all stay. Of repeated rows one stays.
+    """
     return near_duplicates.one_per_class(docs)
 
 
 def secret(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, their secrets masked and their length brought up to date."""
+    """All documents, their secrets masked and their length brought up to date.
+
+    NULL texts stay NULL, empty ones empty; repeated rows are masked alike.
+    """
     masked = secrets.without_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every document in the training sequences."""
+    """The place of every document in the training sequences.
+
+    NULL and empty texts have a place too, of no length; repeated rows have one each.
+    """
     return packing.pack_texts(docs)
 
 

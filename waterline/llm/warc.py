@@ -1,12 +1,14 @@
 """Web archives that store equal payloads once.
 
-Only the headers (page, url, payload digest) are shuffled, by digest. The page
-with the smallest id among equal payloads is written as a response; the others
-become revisit records that refer to it. Reading an archive back joins revisit
-records to the responses they refer to.
-
-Archives are written by Spark's text writer, one record per row with the end of a
-record as line separator, so they can lie in any store that Spark reaches.
+Page ids are grouped by payload digest. The page with the smallest id among equal
+payloads is written as a response; the others become revisit records that refer to
+it. Digests that occur once drop out before the pages are joined to the rest, so
+payloads are only shuffled if too many digests repeat to send them to every task.
+Reading an archive back joins revisit records to the responses they refer to.
+
+Archives are written by Spark's text writer, one archive per row with the end of a
+record as line separator, so they can lie in any store that Spark reaches. They are
+read whole, so their size is bounded by FILE_BYTES, whatever the size of the pages.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from waterline.session import work_path
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 DATE = "2024-03-01T00:00:00Z"
-RECORDS_PER_FILE = 5000
+FILE_BYTES = 64 << 20
 DIGITS, LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 FIELDS = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long"
 
@@ -68,9 +70,24 @@ def record(date: str = DATE) -> Column:
         line("Content-Type", F.lit("application/http;msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
 
 
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records joined until the next would exceed FILE_BYTES; a larger record is an archive of its own."""
+    held, size = [], 0
+    for batch in batches:
+        for value in batch.column("value"):
+            if held and size + len(value.as_buffer()) > FILE_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array([END.encode().join(held)], pa.binary()).cast(pa.string())], ["value"])
+                held, size = [], 0
+            held.append(value.as_buffer().to_pybytes())
+            size += len(held[-1]) + len(END)
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([END.encode().join(held)], pa.binary()).cast(pa.string())], ["value"])
+
+
 def write(pages: DataFrame, path: str) -> None:
     """Write every page into archives of bounded size below ``path``, equal payloads once."""
-    resolve(pages).select(record().alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    archives = resolve(pages).select(record().alias("value")).mapInArrow(_archives, "value string")
+    archives.write.option("lineSep", END).option("maxRecordsPerFile", 1).text(path)
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
