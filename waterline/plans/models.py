@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from waterline import config
 from waterline.functions.exprs import ts_literal
 from waterline.operators import billing as bl
+from waterline.operators.neighbours import nearest
 from waterline.plans import loads
 from waterline.sources.tables import Tables
 
@@ -96,22 +97,40 @@ def usage_anomaly_model(spark: SparkSession, root: str, as_of=AS_OF, threshold:
                          F.coalesce(F.col("score") > threshold, F.lit(False)).alias("flagged"))
 
 
-def meter_profile_clusters(spark: SparkSession, root: str, as_of=AS_OF, k: int = 4,
-                           seed: int = 7) -> DataFrame:
-    """Cluster meters by the shape of their average 24-hour load profile (k-means to convergence)."""
-    hourly = (loads.union_feeds(spark, root, as_of)
-              .groupBy("feed", "headend_meter_id", "reading_datetime")
-              .agg(F.max("consumption").cast("double").alias("x")))
+def load_profiles(hourly: DataFrame) -> DataFrame:
+    """The share of each hour of the day in a meter's average use: (feed, headend_meter_id, profile).
+
+    ``hourly`` has the columns of the hourly table. Hours without readings count as 0;
+    meters without any use have no profile.
+    """
+    hourly = hourly.groupBy("feed", "headend_meter_id", "reading_datetime").agg(F.max("consumption").cast("double").alias("x"))
     meter = ["feed", "headend_meter_id"]
     prof = (hourly.groupBy(*meter, F.hour("reading_datetime").alias("h")).agg(F.avg("x").alias("v")))
     wide = prof.groupBy(*meter).agg(F.map_from_entries(F.collect_list(F.struct("h", "v"))).alias("_m"))
     values = F.array(*[F.coalesce(F.col("_m")[h], F.lit(0.0)) for h in range(24)])
     total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    shaped = (wide.withColumn("_v", values).withColumn("_t", total).where(F.col("_t") > 0)
-              .withColumn("profile", F.transform("_v", lambda x: x / F.col("_t")))
-              .withColumn("features", array_to_vector("profile")))
+    return (wide.withColumn("_v", values).withColumn("_t", total).where(F.col("_t") > 0)
+            .select(*meter, F.transform("_v", lambda x: x / F.col("_t")).alias("profile")))
+
+
+def meter_profile_clusters(spark: SparkSession, root: str, as_of=AS_OF, k: int = 4,
+                           seed: int = 7) -> DataFrame:
+    """Cluster meters by the shape of their average 24-hour load profile (k-means to convergence)."""
+    shaped = load_profiles(loads.union_feeds(spark, root, as_of)).withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features",
                    predictionCol="cluster").fit(shaped)
     peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
-    return model.transform(shaped).select(*meter, F.col("cluster").cast("int"),
+    return model.transform(shaped).select("feed", "headend_meter_id", F.col("cluster").cast("int"),
                                           peak.cast("int").alias("peak_hour"), "profile")
+
+
+def consumption_twins(spark: SparkSession, root: str, as_of=AS_OF, twins: int = 10) -> DataFrame:
+    """The meters whose daily rhythm is most like each meter's, however much water they use.
+
+    They are a peer group: a meter that departs from its twins deserves a look. Meters
+    without any use take no part.
+    """
+    profiles = load_profiles(loads.union_feeds(spark, root, as_of))
+    found = nearest(profiles.select(F.struct("feed", "headend_meter_id").alias("id"), F.col("profile").alias("vector")), twins)
+    return found.select("id.feed", "id.headend_meter_id", "rank", F.col("other.feed").alias("twin_feed"),
+                        F.col("other.headend_meter_id").alias("twin_meter_id"), "distance")
