@@ -1,12 +1,12 @@
 """Keep the daily read table current as readings arrive.
 
-A late reading can become its day's last reading, which changes that day's
-row and the next reporting day's difference. Each micro-batch therefore
-recomputes the daily rows of the meters it touches, inside the load window
-(at most one row per meter and day), compares them with the stored rows of
-those meters, and upserts only the (meter, time) keys whose rows changed. New
-readings are then added to the reading state. Replaying a batch changes
-nothing, and the final table equals the batch daily load.
+The state holds each meter's last readings of each day inside the load window. A
+late reading can become its day's last reading, which changes that day's row and
+the next reporting day's difference; an earlier one changes nothing. Each
+micro-batch is therefore reduced to its last readings per meter and day and merged
+into the state. Only the rows of revised days and of the reporting days after them
+are computed anew and upserted, then the revised days of the state. Replaying a
+batch changes nothing, and the final table equals the batch daily load.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waterline import config
@@ -22,7 +22,8 @@ from waterline.operators import enrich
 from waterline.operators import loads as ld
 from waterline.operators import readings as rd
 from waterline.schemas import READS_SCHEMA
-from waterline.streaming.hourly import FEEDS, STATE_SCHEMA, _eq_null_safe
+from waterline.session import saved
+from waterline.streaming.hourly import FEEDS, STATE_SCHEMA
 from waterline.tables.snapshot import SnapshotTable
 
 
@@ -48,30 +49,34 @@ class DailyStream:
                 for c, f in zip(STATE_SCHEMA.fieldNames(), STATE_SCHEMA.fields) if c != "feed"]
         return rows.select(*cols, F.lit(self.feed).alias("feed"))
 
+    def _merged(self, batch: DataFrame) -> DataFrame:
+        """Last readings per meter and day after this batch, those it supersedes, and whether it revises their day."""
+        arrived = saved(rd.date_window(self._state_like(self.normalize(batch)), self.end, self.lookback), "arrived", self.spark)
+        rows = rd.last_reading_per_day(arrived.distinct())
+        known = self.state.read(feed=self.feed, day_from=self.lo.date(), day_to=self.hi.date())
+        both = (known.withColumn("_known", F.lit(True)).unionByName(rows.withColumn("_known", F.lit(False)))
+                .groupBy(*STATE_SCHEMA.fieldNames()).agg(F.bool_or("_known").alias("_known")))
+        day = Window.partitionBy("meter_id", F.to_date("reading_datetime"))
+        return (both.withColumn("_last", F.col("reading_datetime") == F.max("reading_datetime").over(day))
+                .withColumn("_revised", F.bool_or(F.col("_last") & ~F.col("_known")).over(day))
+                .where("_last OR _revised"))
+
     def process(self, batch: DataFrame, epoch_id: int | None = None) -> int:
-        rows = rd.date_window(self._state_like(self.normalize(batch)), self.end, self.lookback).distinct()
-        meters = rows.select("meter_id").distinct()
-        known = (self.state.read(feed=self.feed, day_from=self.lo.date(), day_to=self.hi.date())
-                 .join(meters, "meter_id", "left_semi"))
-        new = rows.join(known, _eq_null_safe(rows, known, STATE_SCHEMA.fieldNames()), "left_anti").cache()
-        count = new.count()
+        """Apply one micro-batch; returns the number of new last readings."""
+        merged = saved(self._merged(batch), "last-readings")
+        count = merged.where("_last AND NOT _known").count()
         if count == 0:
-            new.unpersist()
             return 0
-        touched = new.select("meter_id").distinct()
-        combined = known.join(touched, "meter_id", "left_semi").unionByName(new).select(*self.keys)
-        deltas = ld.daily_deltas(combined, self.end, self.lookback, self.ties)
+        last = rd.add_delta(rd.with_previous_in_group(merged.where("_last"), ["meter_id"], ties=self.ties))
+        order = Window.partitionBy("meter_id").orderBy(*rd._order("reading_datetime", "reading_value", self.ties))
+        deltas = saved(last.withColumn("_after", F.lag("_revised", 1, False).over(order)).where("_revised OR _after"), "revised-days")
         fresh = rd.retention_purge(rd.cadence_purge(rd.conform_reads(deltas), config.DAILY_SECONDS), self.as_of)
         key = "functionallocation" if self.feed == "A" else "utilities_premise"
-        fresh = ld._output(fresh.join(self.dimension, on=key), self.feed)
-        heads = touched.select(F.col("meter_id").alias("headend_meter_id"))
-        old = (self.table.read(feed=self.feed, day_from=self.lo.date(), day_to=self.hi.date())
-               .join(heads, "headend_meter_id", "left_semi"))
-        k = ["headend_meter_id", "reading_datetime"]
-        changed = fresh.exceptAll(old).select(*k).unionByName(old.exceptAll(fresh).select(*k)).distinct()
-        self.table.upsert(self.feed, changed, fresh.join(changed, k, "left_semi"))
-        self.state.append(new)
-        new.unpersist()
+        fresh = ld._output(fresh.select(*self.keys, "consumption", "read_interval").join(self.dimension, on=key), self.feed)
+        revised, k = merged.where("_revised"), ["meter_id", "reading_datetime"]
+        changed = revised.select(*k).unionByName(deltas.select(*k)).distinct()
+        self.table.upsert(self.feed, changed.withColumnRenamed("meter_id", "headend_meter_id"), fresh)
+        self.state.upsert(self.feed, revised.select(*k), revised.where("_last"), key_cols=tuple(k))
         return count
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
@@ -85,7 +90,7 @@ def feed_a_daily_stream_job(spark: SparkSession, out_root: str, locations, devic
                             lookback_days: int = config.DAILY_LOOKBACK_FEED_A) -> DailyStream:
     today = config.as_date(as_of)
     dim = enrich.location_dimension(locations, devices, contracts, today)
-    return DailyStream(spark, out_root, "A", ld.feed_a_readings, dim, end or today, lookback_days, as_of)
+    return DailyStream(spark, out_root, "A", ld.feed_a_readings, saved(dim, "locations"), end or today, lookback_days, as_of)
 
 
 def feed_b_daily_stream_job(spark: SparkSession, out_root: str, installations, devices, contracts,
@@ -93,4 +98,4 @@ def feed_b_daily_stream_job(spark: SparkSession, out_root: str, installations, d
                             lookback_days: int = config.DAILY_LOOKBACK_FEED_B) -> DailyStream:
     today = config.as_date(as_of)
     dim = enrich.premise_dimension(installations, devices, contracts, today)
-    return DailyStream(spark, out_root, "B", ld.feed_b_readings, dim, end or today, lookback_days, as_of)
+    return DailyStream(spark, out_root, "B", ld.feed_b_readings, saved(dim, "premises"), end or today, lookback_days, as_of)

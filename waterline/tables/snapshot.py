@@ -5,7 +5,7 @@ keeps every write in a new data folder and records, per commit, which
 partition folders make up the table::
 
     <root>/data/<write-id>/p_feed=A/p_day=2024-02-01/part-*.parquet
-    <root>/_commits/v=<version>/part-*.parquet     one row per live partition
+    <root>/_commits/v=<version>/part-*.parquet     one row per folder of a live partition
 
 A maintenance step (tail replacement, window reload, retention, full refresh)
 writes only the partitions it changes into a fresh folder, then publishes a
@@ -22,7 +22,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,9 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+_MANIFEST_ARROW = pa.schema([("kind", pa.string()), ("p_feed", pa.string()), ("p_day", pa.date32()), ("path", pa.string()), ("rows_written", pa.int64())])
+
+
 @dataclass
 class CommitResult:
     version: int
@@ -68,36 +72,30 @@ class SnapshotTable:
         self.time_col = time_col
 
     # ---------------------------------------------------------------- commits
-    def _exists(self, path: str) -> bool:
+    def _children(self, path: str) -> list[str]:
+        """Names in a folder of the table's store; none if there is no such folder."""
         sc = self.spark.sparkContext
-        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        store = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in store.listStatus(folder)] if store.exists(folder) else []
 
-    def _commits(self) -> DataFrame | None:
-        if not self._exists(f"{self.root}/_commits"):
-            return None
-        try:
-            return self.spark.read.schema(
-                T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("v", T.LongType())])
-            ).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+    def _listed(self, *rows: tuple) -> DataFrame:
+        """Rows of a manifest, local to the plan so that small joins and writes start no Python workers."""
+        names = MANIFEST_SCHEMA.fieldNames()
+        return self.spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], _MANIFEST_ARROW), MANIFEST_SCHEMA)
 
     def version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
-        row = commits.agg(F.max("v")).first()
-        return int(row[0] or 0)
+        """The newest complete commit, 0 if there is none."""
+        folder = f"{self.root}/_commits"
+        numbers = sorted((int(n[2:]) for n in self._children(folder) if n.startswith("v=")), reverse=True)
+        return next((n for n in numbers if any(f.startswith("part-") for f in self._children(f"{folder}/v={n}"))), 0)
 
     def manifest(self, version: int | None = None) -> DataFrame:
         """Live partitions of a commit (the newest by default)."""
         version = self.version() if version is None else version
-        commits = self._commits()
-        if commits is None or version == 0:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return (commits.where((F.col("v") == version) & (F.col("kind") == "partition"))
-                .select(*MANIFEST_SCHEMA.fieldNames()))
+        if version == 0:
+            return self._listed()
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_commits/v={version}").where("kind = 'partition'")
 
     # ----------------------------------------------------------------- reads
     def _read_paths(self, paths: list[str]) -> DataFrame:
@@ -142,49 +140,47 @@ class SnapshotTable:
              .write.partitionBy("p_feed", "p_day").parquet(data_dir))
         else:
             rows.write.parquet(data_dir)
-        written, fresh = (int(obs.get.get(k, 0) or 0) for k in ("n", "fresh"))
+        try:
+            seen = obs.get
+        except Py4JJavaError:  # Spark gives no counts if it found that there is nothing to write
+            seen = {}
+        written, fresh = (int(seen.get(k, 0) or 0) for k in ("n", "fresh"))
         if self.partitioned:
-            parts = (self.spark.read.parquet(data_dir).select("p_feed", "p_day").distinct()
-                     if written else self.spark.createDataFrame([], "p_feed string, p_day date"))
-            parts = parts.select(
-                F.lit("partition").alias("kind"), "p_feed", "p_day",
-                F.concat(F.lit(data_dir + "/p_feed="), F.col("p_feed"), F.lit("/p_day="),
-                         F.date_format("p_day", "yyyy-MM-dd")).alias("path"),
-                F.lit(None).cast("long").alias("rows_written"))
+            feeds = [f for f in self._children(data_dir) if f.startswith("p_feed=")]
+            found = [(f, d) for f in feeds for d in self._children(f"{data_dir}/{f}") if d.startswith("p_day=")]
+            parts = self._listed(*[("partition", f[7:], dt.date.fromisoformat(d[6:]), f"{data_dir}/{f}/{d}", None) for f, d in found])
         else:
-            parts = self.spark.createDataFrame(
-                [("partition", None, None, data_dir, None)], MANIFEST_SCHEMA)
+            parts = self._listed(("partition", None, None, data_dir, None))
         return parts, written, fresh
 
     def _publish(self, manifest: DataFrame, rows_written: int) -> int:
         version = self.version() + 1
-        header = self.spark.createDataFrame(
-            [("commit", None, None, None, rows_written)], MANIFEST_SCHEMA)
+        header = self._listed(("commit", None, None, None, rows_written))
         (manifest.select(*MANIFEST_SCHEMA.fieldNames()).unionByName(header).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.root}/_commits/v={version}"))
         return version
 
     def commit(self, rows: DataFrame | None, replaced: Column | None = None,
-               skip_if_empty: bool = False) -> CommitResult:
+               skip_if_empty: bool = False, add: bool = False) -> CommitResult:
         """Stage ``rows`` and publish a commit.
 
         Partitions of the previous commit matching ``replaced`` (a condition on
-        ``p_feed`` and ``p_day``), and any partition the new rows also fill,
-        are no longer listed. With ``skip_if_empty`` an empty batch leaves the
+        ``p_feed`` and ``p_day``), and, unless ``add`` is set, any partition the new
+        rows also fill, are no longer listed. With ``skip_if_empty`` an empty batch leaves the
         table untouched.
         """
         previous = self.manifest()
         if rows is not None:
             parts, written, fresh = self._stage(rows)
         else:
-            parts, written, fresh = self.spark.createDataFrame([], MANIFEST_SCHEMA), 0, 0
+            parts, written, fresh = self._listed(), 0, 0
         if skip_if_empty and written == 0 and replaced is None:
             return CommitResult(self.version(), 0, False)
         kept = previous
         if replaced is not None:
             kept = kept.where(~F.coalesce(replaced, F.lit(False)))
-        if self.partitioned and written:
-            kept = kept.join(parts.select("p_feed", "p_day"), ["p_feed", "p_day"], "left_anti")
+        if self.partitioned and written and not add:
+            kept = kept.join(F.broadcast(parts.select("p_feed", "p_day")), ["p_feed", "p_day"], "left_anti")
         new_manifest = kept.unionByName(parts.select(*MANIFEST_SCHEMA.fieldNames()))
         staged = [self._last_stage_dir] if rows is not None else []
         return CommitResult(self._publish(new_manifest, fresh), fresh, True, staged)
@@ -199,16 +195,8 @@ class SnapshotTable:
         return self.commit(rows, replaced=F.lit(True))
 
     def append(self, rows: DataFrame) -> CommitResult:
-        """Add rows; a day partition the rows fill is merged with its earlier rows."""
-        parts_rows = rows
-        if not self.partitioned:
-            return self.commit(rows)
-        if self.partitioned:
-            keys = rows.select(F.col(self.feed_col).alias("p_feed"),
-                               F.to_date(self.time_col).alias("p_day")).distinct()
-            touched = self.manifest().join(keys, ["p_feed", "p_day"], "left_semi")
-            parts_rows = _with_kept(rows, self._read_paths(self._paths(touched)))
-        return self.commit(parts_rows, skip_if_empty=True)
+        """Add rows; a day partition with earlier rows then has several folders, and none is rewritten."""
+        return self.commit(rows, skip_if_empty=self.partitioned, add=True)
 
     def replace_range(self, feed: str, batch: DataFrame, after: dt.datetime | None = None,
                       from_: dt.datetime | None = None, until: dt.datetime | None = None,
@@ -239,15 +227,15 @@ class SnapshotTable:
                key_cols: tuple[str, ...] = ("headend_meter_id", "reading_datetime")) -> CommitResult:
         """Replace one feed's rows whose key is in ``keys`` with ``rows`` (whose keys lie in ``keys``).
 
-        Only the day partitions of those keys are rewritten.
+        A key may name whole days by a column ``p_day``. Only the day partitions of those keys are rewritten.
         """
-        days = [r[0] for r in keys.select(F.to_date(self.time_col)).distinct().collect()]
+        days = [r[0] for r in keys.select("p_day" if "p_day" in key_cols else F.to_date(self.time_col)).distinct().collect()]
         if not days:
             return CommitResult(self.version(), 0, False)
         affected = (F.col("p_feed") == feed) & F.col("p_day").isin(days)
         touched = self.manifest().where(affected)
-        old = self._read_paths(self._paths(touched)).join(keys.select(*key_cols).distinct(),
-                                                          list(key_cols), "left_anti")
+        old = self._read_paths(self._paths(touched)).withColumn("p_day", F.to_date(self.time_col))
+        old = old.join(keys.select(*key_cols).distinct(), list(key_cols), "left_anti").select(*self.schema.fieldNames())
         return self.commit(_with_kept(rows.select(*old.columns), old), replaced=affected)
 
     def purge(self, cutoff: dt.datetime, cadence: int | None = None) -> CommitResult:
