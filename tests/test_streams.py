@@ -8,6 +8,7 @@ from tests.helpers import dec, multiset, ts
 from waterline.operators import loads as ld
 from waterline.session import work_path
 from waterline.streaming.daily import DailyStream
+from waterline.streaming.hourly import HourlyStream
 
 RAW = ("meter_id string, transponder_id string, transponder_port string, customer_id long, reading_value decimal(18,3), unit_of_measure string,"
        "reading_datetime timestamp_ntz, timezone string, battery_voltage string, ingest_watermark string")
@@ -36,3 +37,16 @@ def test_a_day_keeps_only_its_last_readings_as_state(spark, dimension):
     assert rows() == set()
     job.process(raw(spark, ("m", "2024-02-03 23:00", "330"), ("m", "2024-02-01 23:00", "125")))
     assert rows() == {(ts("2024-02-02 23:00"), dec("105")), (ts("2024-02-03 23:00"), dec("100"))} and job.state.read().count() == 3
+
+
+def test_late_and_repeated_readings_replace_hourly_rows_and_no_state_is_rewritten(spark, dimension):
+    job = HourlyStream(spark, work_path(spark, "hourly-test"), "A", ld.feed_a_readings, dimension)
+    first = raw(spark, ("m", "2024-02-01 22:00", "10"), ("m", "2024-02-02 00:00", "30"), ("m", "2024-02-02 01:00", "35"))
+    late = raw(spark, ("m", "2024-02-01 23:00", "12"), ("m", "2024-02-02 00:30", "31"))
+    job.process(first)
+    stored = {r.path for r in job.state.manifest().collect()}
+    for batch in (late, first, late):
+        job.process(batch)
+    assert stored < {r.path for r in job.state.manifest().collect()}
+    got = [(r.reading_datetime, r.consumption) for r in job.table.read().collect()]
+    assert multiset(got) == multiset([(ts("2024-02-01 23:00"), dec("2")), (ts("2024-02-02 00:00"), dec("18"))])

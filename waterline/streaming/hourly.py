@@ -3,20 +3,17 @@
 Each micro-batch (``foreachBatch``) is applied as an upsert:
 
 1. Readings older than retention are left out, so a meter whose clock was reset
-   doesn't open years of state. Of the others, the batch's distinct readings that
-   the per-meter reading state does not hold yet are new; repeats change nothing.
+   doesn't open years of state. The others are added to the per-meter reading state.
 2. A stored hourly row depends only on readings at most one cadence before
-   it (a row further from its predecessor is purged), so a new reading at
-   ``t`` can change only the rows at ``t`` and in ``(t, t + cadence]``.
-3. Those rows are recomputed from the state of the meter's neighbouring days
-   plus the new readings, with the same operators as the batch load, and
-   replace the stored rows with the same (meter, time) keys; only the touched
-   day partitions are rewritten.
-4. The new readings are then added to the reading state.
-
-Steps 3 and 4 are idempotent, so a batch replayed after a stop (Structured
-Streaming re-runs an uncommitted batch) yields the same tables, and the final
-table equals the batch load over all readings whatever the arrival order.
+   it (a row further from its predecessor is purged), so a reading can change
+   only rows of its own day and of the next one.
+3. Those days of its meter are recomputed from the state of the neighbouring days,
+   with the same operators as the batch load, which also count repeats once. They
+   replace the meter's stored rows; only the touched day partitions are rewritten.
+
+A batch replayed after a stop (Structured Streaming re-runs an uncommitted batch)
+only adds repeats to the state and yields the same table, and the final table
+equals the batch load over all readings whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -34,6 +31,7 @@ from waterline.operators import enrich
 from waterline.operators import loads as ld
 from waterline.operators import readings as rd
 from waterline.schemas import READS_SCHEMA
+from waterline.session import saved
 from waterline.tables.snapshot import SnapshotTable
 
 STATE_SCHEMA = T.StructType([
@@ -49,14 +47,6 @@ FEEDS = {
 }
 
 
-def _eq_null_safe(left: DataFrame, right: DataFrame, cols):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 class HourlyStream:
     """The hourly rows of one feed, maintained from a stream of raw feed rows."""
 
@@ -78,45 +68,30 @@ class HourlyStream:
         return rows.select(*cols, F.lit(self.feed).alias("feed"))
 
     def process(self, batch: DataFrame, epoch_id: int | None = None) -> int:
-        """Apply one micro-batch; returns the number of new readings."""
-        step = F.make_dt_interval(secs=F.lit(self.cadence))
+        """Apply one micro-batch; returns the number of readings it added."""
         kept_from = config.retention_cutoff(self.as_of) - dt.timedelta(seconds=self.cadence)
-        rows = self._state_like(self.normalize(batch)).where(F.col("reading_datetime") >= ts_literal(kept_from)).distinct()
-        span = rows.agg(F.min("reading_datetime"), F.max("reading_datetime")).first()
-        if span[0] is None:
-            return 0
-        lo, hi = span[0].date() - dt.timedelta(days=1), span[1].date() + dt.timedelta(days=1)
-        days = rows.select("meter_id", F.to_date("reading_datetime").alias("_d")).distinct()
-        near = (days.select("meter_id", F.explode(F.sequence(F.date_sub("_d", 1), F.date_add("_d", 1)))
-                            .alias("_d")).distinct())
-        dated = (self.state.read(feed=self.feed, day_from=lo, day_to=hi)
-                 .withColumn("_d", F.to_date("reading_datetime")).join(near, ["meter_id", "_d"], "left_semi"))
-        known = dated.drop("_d")
-        cols = STATE_SCHEMA.fieldNames()
-        new = rows.join(known, _eq_null_safe(rows, known, cols), "left_anti")
-        new = new.cache()
-        count = new.count()
-        if count == 0:
-            new.unpersist()
+        rows = self._state_like(self.normalize(batch)).where(F.col("reading_datetime") >= ts_literal(kept_from))
+        added = self.state.append(rows)
+        if not added.committed:
             return 0
-        times = new.select("meter_id", F.col("reading_datetime").alias("_t")).distinct()
-        followed = times.withColumn("_d", F.explode(F.array_distinct(F.array(F.to_date("_t"), F.to_date(F.col("_t") + step)))))
-        later = (dated.join(followed, ["meter_id", "_d"])
-                 .where((F.col("reading_datetime") > F.col("_t")) & (F.col("reading_datetime") <= F.col("_t") + step))
-                 .select("meter_id", "reading_datetime"))
-        affected = (times.select("meter_id", F.col("_t").alias("reading_datetime"))
-                    .unionByName(later).distinct())
-        combined = known.unionByName(new).select(*self.keys)
-        deltas = rd.add_delta(rd.with_previous_reading(combined, ["meter_id"], ties=self.ties))
+        days = self.state.read_staged(added).select("meter_id", F.to_date("reading_datetime").alias("_d")).distinct()
+        days = saved(days, "arrived-days")
+        lo, hi = days.agg(F.min("_d"), F.max("_d")).first()
+
+        def around(before: int) -> DataFrame:
+            near = F.explode(F.sequence(F.date_sub("_d", before), F.date_add("_d", 1)))
+            return days.select("meter_id", near.alias("p_day")).distinct()
+
+        known = self.state.read(feed=self.feed, day_from=lo - dt.timedelta(days=1), day_to=hi + dt.timedelta(days=1))
+        known = known.withColumn("p_day", F.to_date("reading_datetime")).join(around(1), ["meter_id", "p_day"], "left_semi")
+        deltas = rd.add_delta(rd.with_previous_reading(known.select(*self.keys), ["meter_id"], ties=self.ties))
         fresh = rd.retention_purge(rd.cadence_purge(rd.conform_reads(deltas), self.cadence), self.as_of)
-        fresh = fresh.join(affected, ["meter_id", "reading_datetime"], "left_semi")
+        fresh = fresh.withColumn("p_day", F.to_date("reading_datetime")).join(around(0), ["meter_id", "p_day"], "left_semi").drop("p_day")
         key = "functionallocation" if self.feed == "A" else "utilities_premise"
         out = ld._output(fresh.join(self.dimension, on=key), self.feed)
-        keys = affected.select(F.col("meter_id").alias("headend_meter_id"), "reading_datetime")
-        self.table.upsert(self.feed, keys, out)
-        self.state.append(new)
-        new.unpersist()
-        return count
+        touched = around(0).withColumnRenamed("meter_id", "headend_meter_id")
+        self.table.upsert(self.feed, touched, out, key_cols=("headend_meter_id", "p_day"))
+        return added.rows_written
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         """Run the stream with ``foreachBatch`` and a checkpoint of its progress."""
@@ -128,10 +103,10 @@ class HourlyStream:
 def feed_a_stream_job(spark: SparkSession, out_root: str, locations, devices, contracts,
                       as_of=config.DEFAULT_AS_OF) -> HourlyStream:
     dim = enrich.location_dimension(locations, devices, contracts, config.as_date(as_of))
-    return HourlyStream(spark, out_root, "A", ld.feed_a_readings, dim, as_of)
+    return HourlyStream(spark, out_root, "A", ld.feed_a_readings, saved(dim, "locations"), as_of)
 
 
 def feed_b_stream_job(spark: SparkSession, out_root: str, installations, devices, contracts,
                       as_of=config.DEFAULT_AS_OF) -> HourlyStream:
     dim = enrich.premise_dimension(installations, devices, contracts, config.as_date(as_of))
-    return HourlyStream(spark, out_root, "B", ld.feed_b_readings, dim, as_of)
+    return HourlyStream(spark, out_root, "B", ld.feed_b_readings, saved(dim, "premises"), as_of)
