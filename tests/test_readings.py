@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import dec, ts
 from waterline.operators import loads as ld
 from waterline.operators import readings as rd
+from waterline.session import work_path
 
 SCHEMA = "meter_id string, reading_datetime timestamp_ntz, reading_value decimal(18,3)"
 
@@ -93,3 +94,13 @@ def test_windows_and_purges(spark):
     win = rd.date_window(df, dt.date(2024, 2, 15), -2).collect()
     assert sorted(r.reading_datetime for r in win) == [ts("2024-02-13 00:00"), ts("2024-02-15 00:00")]
     assert rd.incremental_scan(df, ts("2024-02-15 00:00")).count() == 1
+
+
+def test_larger_tables_are_shuffled_into_more_partitions(spark, monkeypatch):
+    path = work_path(spark, "readings-test")
+    hour = F.make_dt_interval(hours=F.col("id").cast("int"))
+    spark.range(5000).select(F.lit("m").alias("meter_id"), (F.lit(ts("2024-01-01 00:00")).cast("timestamp_ntz") + hour).alias("reading_datetime"),
+                             F.col("id").cast("decimal(18,3)").alias("reading_value")).write.parquet(path)
+    monkeypatch.setattr(rd, "TASK_BYTES", 500)
+    found = rd.consumption_delta(spark.read.parquet(path))
+    assert found.rdd.getNumPartitions() > 40 and found.where("consumption = 1").count() == 4999

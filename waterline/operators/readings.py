@@ -26,6 +26,7 @@ from waterline import config
 from waterline.functions.exprs import as_text, col, seconds_between, start_of_hour, ts_literal
 
 DAY = "_day"
+TASK_BYTES = 4 << 20  # of stored readings, some hundred thousand, whose days one task sorts
 
 FEED_A_LAYOUT = ["meter_id", "transponder_id", "transponder_port", "functionallocation", "reading_value",
                  "unit_of_measure", "reading_datetime", "timezone", "battery_voltage", "ingest_watermark"]
@@ -93,6 +94,14 @@ def _order(ts: str, value: str, ties: Sequence[str]):
     return [F.col(ts).asc(), F.col(value).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties]]
 
 
+def _partitions(rows: DataFrame) -> int:
+    """Into how many partitions to shuffle rows, so that a task's share doesn't grow with the files they come from."""
+    files = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(files.apply(k).stats().sizeInBytes()) for k in range(files.size())]
+    known = sum(s for s in sizes if s < 1 << 60)  # rows that aren't read from files have no known size
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), known // TASK_BYTES)
+
+
 def with_previous_reading(readings: DataFrame, key: Sequence[str], ts: str = "reading_datetime",
                           value: str = "reading_value", ties: Sequence[str] = (),
                           dedupe: bool = True, largest: bool = False) -> DataFrame:
@@ -104,7 +113,7 @@ def with_previous_reading(readings: DataFrame, key: Sequence[str], ts: str = "re
     """
     key = list(key)
     order_cols = [ts, value, *ties]
-    base = readings.withColumn(DAY, F.to_date(ts)).repartition(*key, DAY)
+    base = readings.withColumn(DAY, F.to_date(ts)).repartition(_partitions(readings), *key, DAY)
     if largest:
         base = base.groupBy(*key, DAY, ts).agg(F.max(value).alias(value))
     elif dedupe:
