@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import dec, ts
@@ -104,3 +105,24 @@ def test_larger_tables_are_shuffled_into_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(rd, "TASK_BYTES", 500)
     found = rd.consumption_delta(spark.read.parquet(path))
     assert found.rdd.getNumPartitions() > 40 and found.where("consumption = 1").count() == 4999
+
+
+@pytest.fixture
+def hourly_file(spark):
+    """A file of one meter's hourly readings, each one unit above the last."""
+    path = work_path(spark, "hourly-readings-test")
+    hour = F.make_dt_interval(hours=F.col("id").cast("int"))
+    spark.range(5000).select(F.lit("m").alias("meter_id"), (F.lit(ts("2024-01-01 00:00")).cast("timestamp_ntz") + hour).alias("reading_datetime"),
+                             F.col("id").cast("decimal(18,3)").alias("reading_value")).write.parquet(path)
+    return path
+
+
+def test_days_stay_spread_when_their_last_readings_are_joined(spark, hourly_file, monkeypatch):
+    monkeypatch.setattr(rd, "TASK_BYTES", 500)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rd.consumption_delta(spark.read.parquet(hourly_file))
+        assert found.rdd.getNumPartitions() > 40 and found.where("consumption = 1").count() == 4999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

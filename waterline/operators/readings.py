@@ -94,7 +94,7 @@ def _order(ts: str, value: str, ties: Sequence[str]):
     return [F.col(ts).asc(), F.col(value).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties]]
 
 
-def _partitions(rows: DataFrame) -> int:
+def partitions(rows: DataFrame) -> int:
     """Into how many partitions to shuffle rows, so that a task's share doesn't grow with the files they come from."""
     files = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(files.apply(k).stats().sizeInBytes()) for k in range(files.size())]
@@ -113,31 +113,31 @@ def with_previous_reading(readings: DataFrame, key: Sequence[str], ts: str = "re
     """
     key = list(key)
     order_cols = [ts, value, *ties]
-    base = readings.withColumn(DAY, F.to_date(ts)).repartition(_partitions(readings), *key, DAY)
+    # Key and day go as one struct, which is never NULL. So the join below can compare them
+    # plainly and uses the shuffle and order that the readings already have.
+    rest = [c for c in readings.columns if c not in key]
+    base = (readings.select(F.struct(*key, F.to_date(ts).alias(DAY)).alias(DAY), *rest)
+            .repartition(partitions(readings), DAY))
     if largest:
-        base = base.groupBy(*key, DAY, ts).agg(F.max(value).alias(value))
+        base = base.groupBy(DAY, ts).agg(F.max(value).alias(value))
     elif dedupe:
         base = base.distinct()
-    day_window = Window.partitionBy(*key, DAY).orderBy(*_order(ts, value, ties))
+    day_window = Window.partitionBy(DAY).orderBy(*_order(ts, value, ties))
     within = (base
               .withColumn("_first", F.row_number().over(day_window) == 1)
               .withColumn("_lag_ts", F.lag(ts).over(day_window))
               .withColumn("_lag_value", F.lag(value).over(day_window)))
-    last_of_day = base.groupBy(*key, DAY).agg(F.max(F.struct(*order_cols)).alias("_last"))
+    last_of_day = base.groupBy(DAY).agg(F.max(F.struct(*order_cols)).alias("_last"))
+    days = Window.partitionBy(*[F.col(DAY)[c] for c in key]).orderBy(F.col(DAY)[DAY])
     carry = (last_of_day
-             .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*key).orderBy(DAY)))
-             .select(*key, DAY, F.col("_carry")[ts].alias("_carry_ts"),
-                     F.col("_carry")[value].alias("_carry_value")))
-    # Null-safe keys keep the join from adding filters that would stop both
-    # sides from sharing the one shuffle of the readings.
-    joined = within.join(carry.withColumnsRenamed({c: f"_r{c}" for c in [*key, DAY]}),
-                         on=[within[c].eqNullSafe(F.col(f"_r{c}")) for c in [*key, DAY]], how="left")
-    joined = joined.drop(*[f"_r{c}" for c in [*key, DAY]])
-    return (joined
-            .withColumn("prev_ts", F.when(F.col("_first"), F.col("_carry_ts")).otherwise(F.col("_lag_ts")))
-            .withColumn("prev_value", F.when(F.col("_first"), F.col("_carry_value"))
-                        .otherwise(F.col("_lag_value")))
-            .drop("_first", "_lag_ts", "_lag_value", "_carry_ts", "_carry_value", DAY))
+             .withColumn("_carry", F.lag("_last").over(days))
+             .select(DAY, F.col("_carry")[ts].alias("_carry_ts"), F.col("_carry")[value].alias("_carry_value")))
+    joined = within.join(carry, DAY, "left")
+    columns = [*key, ts, value] if largest else readings.columns
+    return joined.select(
+        *[F.col(DAY)[c].alias(c) if c in key else F.col(c) for c in columns],
+        F.when(F.col("_first"), F.col("_carry_ts")).otherwise(F.col("_lag_ts")).alias("prev_ts"),
+        F.when(F.col("_first"), F.col("_carry_value")).otherwise(F.col("_lag_value")).alias("prev_value"))
 
 
 def with_previous_in_group(rows: DataFrame, key: Sequence[str], ts: str = "reading_datetime",
