@@ -31,3 +31,8 @@ def test_building_a_job_starts_no_spark_job(spark, sf001):
     billing.high_usage_alerts(spark, sf001)
     assert not tracker.getJobIdsForGroup("building")
     spark.sparkContext.setJobGroup("other", "")
+
+
+def test_readings_are_not_sorted_for_enrichment(spark, sf001):
+    assert "ShuffledHashJoin [functionallocation" in plan_text(loads.hourly_feed_a(spark, sf001))
+    assert "ShuffledHashJoin [utilities_premise" in plan_text(loads.hourly_feed_b(spark, sf001))

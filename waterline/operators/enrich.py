@@ -3,7 +3,8 @@
 Validity is judged on the run date (``today``), not on each reading's time, so
 an old reading goes to today's occupant. Bounds are inclusive and a NULL bound
 fails. The dimension tables are joined to each other first; the readings are
-then joined once to the combined dimension.
+then joined once to the combined dimension, of which each task keeps its share in
+memory, so that the readings, which are far more, needn't be sorted.
 """
 
 from __future__ import annotations
@@ -125,12 +126,12 @@ def enrich_as_of_reading(readings: DataFrame, periods: DataFrame, place: str) ->
 
 def enrich_by_location(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Readings keyed by ``functionallocation`` paired with every valid device and occupant there."""
-    return readings.join(dimension, on="functionallocation")
+    return readings.join(dimension.hint("shuffle_hash"), on="functionallocation")
 
 
 def enrich_by_premise(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Readings keyed by ``utilities_premise`` paired through installation, device and contract."""
-    return readings.join(dimension, on="utilities_premise")
+    return readings.join(dimension.hint("shuffle_hash"), on="utilities_premise")
 
 
 def location_readings(feed_a: DataFrame) -> DataFrame:
