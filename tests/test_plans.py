@@ -1,5 +1,6 @@
 """Physical plans: filters reach the scan, no Cartesian products, no Python in the load path."""
 
+from waterline.operators import readings
 from waterline.plans import billing, loads
 
 
@@ -36,3 +37,8 @@ def test_building_a_job_starts_no_spark_job(spark, sf001):
 def test_readings_are_not_sorted_for_enrichment(spark, sf001):
     assert "ShuffledHashJoin [functionallocation" in plan_text(loads.hourly_feed_a(spark, sf001))
     assert "ShuffledHashJoin [utilities_premise" in plan_text(loads.hourly_feed_b(spark, sf001))
+
+
+def test_positions_are_found_in_more_partitions(spark, sf001, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_BYTES", 5000)
+    assert loads.ordered_reads(spark, sf001).rdd.getNumPartitions() > 20

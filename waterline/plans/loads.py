@@ -80,7 +80,8 @@ def ordered_reads(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     order = ["reading_datetime", "register", "equipmentnumber", "businesspartnernumber",
              "contractaccount"]
     w = Window.partitionBy("headend_meter_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (hourly_feed_a(spark, root, as_of)
+    rows = hourly_feed_a(spark, root, as_of)
+    return (rows.repartition(rd.partitions(rows), "headend_meter_id")
             .withColumn("position", F.row_number().over(w))
             .select("headend_meter_id", "position", "reading_datetime", "register", "equipmentnumber",
                     "businesspartnernumber", "contractaccount", "consumption"))
