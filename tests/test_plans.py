@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scan, no Cartesian products, no Python in the load path."""
 
+import re
+
 from waterline.operators import readings
-from waterline.plans import billing, loads
+from waterline.plans import billing, enrichment, loads
 
 
 def plan_text(df):
@@ -42,3 +44,10 @@ def test_readings_are_not_sorted_for_enrichment(spark, sf001):
 def test_positions_are_found_in_more_partitions(spark, sf001, monkeypatch):
     monkeypatch.setattr(readings, "TASK_BYTES", 5000)
     assert loads.ordered_reads(spark, sf001).rdd.getNumPartitions() > 20
+
+
+def test_places_and_days_are_spread_over_more_partitions(spark, sf001, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_BYTES", 5000)
+    text = plan_text(enrichment.enrich_as_of_reading(spark, sf001))
+    counts = [int(n) for n in re.findall(r"hashpartitioning\((?:functionallocation|utilities_premise)#\d+, _day#\d+, (\d+)\), REPARTITION_BY_NUM", text)]
+    assert len(counts) == 2 and max(counts) > 8

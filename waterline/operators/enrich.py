@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waterline import config
 from waterline.functions.exprs import as_text, holds_on
+from waterline.operators.readings import partitions
 
 DEVICE_COLS = ["equipmentnumber", "installation", "register", "logicalregisternumber"]
 CONTRACT_COLS = ["businesspartnernumber", "contractaccount", "utilitiescontract", "regionalstructuregrouping"]
@@ -121,7 +122,7 @@ def enrich_as_of_reading(readings: DataFrame, periods: DataFrame, place: str) ->
     dated = readings.withColumn("_day", F.to_date("reading_datetime"))
     valid = (dated.select(place, "_day").distinct().join(periods, place)
              .where(F.col("_day").between(F.col("from_day"), F.col("to_day"))).drop("from_day", "to_day").distinct())
-    return dated.repartition(place, "_day").distinct().join(valid, [place, "_day"]).drop("_day")
+    return dated.repartition(partitions(readings), place, "_day").distinct().join(valid, [place, "_day"]).drop("_day")
 
 
 def enrich_by_location(readings: DataFrame, dimension: DataFrame) -> DataFrame:
