@@ -126,3 +126,9 @@ def test_days_stay_spread_when_their_last_readings_are_joined(spark, hourly_file
         assert found.rdd.getNumPartitions() > 40 and found.where("consumption = 1").count() == 4999
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_estimated_hours_are_summed_in_more_partitions(spark, hourly_file, monkeypatch):
+    monkeypatch.setattr(rd, "TASK_BYTES", 500)
+    found = rd.estimated_hours(spark.read.parquet(hourly_file), ["meter_id"])
+    assert found.rdd.getNumPartitions() > 40 and found.where("consumption = 1 and not estimated").count() == 4999

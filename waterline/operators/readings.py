@@ -188,9 +188,10 @@ def estimated_hours(readings: DataFrame, key: Sequence[str], max_gap_hours: int
     hours = (spans.withColumn("_nth", F.explode(F.sequence(F.lit(0), last)))
              .withColumn("hour_start", first + F.make_dt_interval(hours=F.col("_nth"))))
     shared = F.timestamp_diff("MICROSECOND", F.greatest(prev, hour), F.least(ts, hour + one_hour))
-    return (hours.groupBy(*key, "hour_start")
-            .agg(F.sum(F.col("_used") * shared).alias("consumption"),
-                 (~(F.bool_or(prev == hour) & F.bool_or(ts == hour + one_hour))).alias("estimated")))
+    parts = hours.select(*key, "hour_start", (F.col("_used") * shared).alias("_part"),
+                         (prev == hour).alias("_opens"), (ts == hour + one_hour).alias("_closes"))
+    return (parts.repartition(partitions(readings), *key, "hour_start").groupBy(*key, "hour_start")
+            .agg(F.sum("_part").alias("consumption"), (~(F.bool_or("_opens") & F.bool_or("_closes"))).alias("estimated")))
 
 
 def conform_reads(rows: DataFrame) -> DataFrame:
