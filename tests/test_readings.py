@@ -132,3 +132,10 @@ def test_estimated_hours_are_summed_in_more_partitions(spark, hourly_file, monke
     monkeypatch.setattr(rd, "TASK_BYTES", 500)
     found = rd.estimated_hours(spark.read.parquet(hourly_file), ["meter_id"])
     assert found.rdd.getNumPartitions() > 40 and found.where("consumption = 1 and not estimated").count() == 4999
+
+
+def test_last_readings_are_found_in_more_partitions(spark, hourly_file, monkeypatch):
+    monkeypatch.setattr(rd, "TASK_BYTES", 500)
+    found = ld.daily_last_readings(spark.read.parquet(hourly_file), dt.date(2024, 1, 20), -10)
+    assert found.rdd.getNumPartitions() > 20 and sorted(found.columns) == ["meter_id", "reading_datetime", "reading_value"]
+    assert found.count() == 11

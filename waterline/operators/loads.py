@@ -103,7 +103,7 @@ def daily_last_readings(readings: DataFrame, end: dt.date, lookback_days: int) -
     """Distinct readings inside the window, reduced to each meter-day's last ones."""
     window = rd.date_window(readings, end, lookback_days)
     deduped = window.withColumn(rd.DAY, F.to_date("reading_datetime")) \
-        .repartition("meter_id", rd.DAY).distinct().drop(rd.DAY)
+        .repartition(rd.partitions(window), "meter_id", rd.DAY).distinct()
     return rd.last_reading_per_day(deduped, ["meter_id"])
 
 

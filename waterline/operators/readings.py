@@ -213,7 +213,8 @@ def last_reading_per_day(readings: DataFrame, key: Sequence[str] = ("meter_id",)
                          ts: str = "reading_datetime") -> DataFrame:
     """Readings at the latest time of their key and calendar day; ties all survive."""
     w = Window.partitionBy(*key, DAY)
-    return (readings.withColumn(DAY, F.to_date(ts))
+    dated = readings if DAY in readings.columns else readings.withColumn(DAY, F.to_date(ts))
+    return (dated
             .withColumn("_latest", F.max(ts).over(w))
             .where(F.col(ts) == F.col("_latest"))
             .drop("_latest", DAY))
