@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waterline.session import work_path
 
@@ -96,9 +95,3 @@ def shingles(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarra
         total += np.where(left > k, mix(later), np.uint64(0))
     first = (left >= width) | ((place == 0) & (counts[rows] < width))
     return mix(total[first]), rows[first]
-
-
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df`` (all, if it has fewer), chosen by a hash of ``key``: the same ones each time."""
-    share = min(1.0, rows / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
