@@ -27,3 +27,20 @@ def test_anomaly_scores_are_non_negative(spark, sf001):
     scored = models.usage_anomaly_model(spark, sf001)
     assert scored.where(F.col("score") < 0).count() == 0
     assert scored.select("feed", "headend_meter_id", "reading_date").distinct().count() == scored.count()
+
+
+def test_clustering_makes_the_profiles_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    start = dt.datetime(2024, 2, 1)
+    rows = [("A", f"m{m}", start + dt.timedelta(hours=h), float(h % (m + 2))) for m in range(8) for h in range(24)]
+    hourly = spark.createDataFrame(rows, "feed string, headend_meter_id string, reading_datetime timestamp_ntz, consumption double")
+    monkeypatch.setattr(models.loads, "union_feeds", lambda *a: hourly.mapInPandas(counted, hourly.schema))
+    found = models.meter_profile_clusters(spark, "").collect()
+    assert len(found) == 8 and len({r.cluster for r in found}) > 1
+    assert seen.value == len(rows)

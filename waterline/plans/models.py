@@ -19,6 +19,7 @@ from waterline.functions.exprs import ts_literal
 from waterline.operators import billing as bl
 from waterline.operators.neighbours import nearest
 from waterline.plans import loads
+from waterline.session import saved
 from waterline.sources.tables import Tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -116,7 +117,9 @@ def load_profiles(hourly: DataFrame) -> DataFrame:
 def meter_profile_clusters(spark: SparkSession, root: str, as_of=AS_OF, k: int = 4,
                            seed: int = 7) -> DataFrame:
     """Cluster meters by the shape of their average 24-hour load profile (k-means to convergence)."""
-    shaped = load_profiles(loads.union_feeds(spark, root, as_of)).withColumn("features", array_to_vector("profile"))
+    # Fitting and assigning both read the profiles, so they are made only once.
+    profiles = saved(load_profiles(loads.union_feeds(spark, root, as_of)), "profiles")
+    shaped = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features",
                    predictionCol="cluster").fit(shaped)
     peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
