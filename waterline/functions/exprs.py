@@ -103,7 +103,5 @@ def arrival_time(c) -> Column:
     The trailing 'Z' is ignored; text in neither form gives NULL.
     """
     text = col(c)
-    pattern = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)Z?$"
-    date_part = F.regexp_extract(text, pattern, 1)
-    time_part = F.regexp_extract(text, pattern, 2)
-    return F.when(date_part != "", F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz"))
+    known = text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$")
+    return F.when(known, F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))

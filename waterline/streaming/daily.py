@@ -49,9 +49,9 @@ class DailyStream:
                 for c, f in zip(STATE_SCHEMA.fieldNames(), STATE_SCHEMA.fields) if c != "feed"]
         return rows.select(*cols, F.lit(self.feed).alias("feed"))
 
-    def _merged(self, batch: DataFrame) -> DataFrame:
+    def _merged(self, readings: DataFrame) -> DataFrame:
         """Last readings per meter and day after this batch, those it supersedes, and whether it revises their day."""
-        arrived = saved(rd.date_window(self._state_like(self.normalize(batch)), self.end, self.lookback), "arrived", self.spark)
+        arrived = saved(rd.date_window(self._state_like(readings), self.end, self.lookback), "arrived", self.spark)
         rows = rd.last_reading_per_day(arrived.distinct())
         known = self.state.read(feed=self.feed, day_from=self.lo.date(), day_to=self.hi.date())
         both = (known.withColumn("_known", F.lit(True)).unionByName(rows.withColumn("_known", F.lit(False)))
@@ -62,8 +62,12 @@ class DailyStream:
                 .where("_last OR _revised"))
 
     def process(self, batch: DataFrame, epoch_id: int | None = None) -> int:
-        """Apply one micro-batch; returns the number of new last readings."""
-        merged = saved(self._merged(batch), "last-readings")
+        """Apply one micro-batch of feed rows; returns the number of new last readings."""
+        return self.add(self.normalize(batch))
+
+    def add(self, readings: DataFrame, epoch_id: int | None = None) -> int:
+        """Apply one micro-batch of normalised readings; returns the number of new last readings."""
+        merged = saved(self._merged(readings), "last-readings")
         count = merged.where("_last AND NOT _known").count()
         if count == 0:
             return 0
@@ -80,7 +84,7 @@ class DailyStream:
         return count
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = self.normalize(stream).writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 

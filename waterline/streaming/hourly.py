@@ -68,9 +68,13 @@ class HourlyStream:
         return rows.select(*cols, F.lit(self.feed).alias("feed"))
 
     def process(self, batch: DataFrame, epoch_id: int | None = None) -> int:
-        """Apply one micro-batch; returns the number of readings it added."""
+        """Apply one micro-batch of feed rows; returns the number of readings it added."""
+        return self.add(self.normalize(batch))
+
+    def add(self, readings: DataFrame, epoch_id: int | None = None) -> int:
+        """Apply one micro-batch of normalised readings; returns the number of readings it added."""
         kept_from = config.retention_cutoff(self.as_of) - dt.timedelta(seconds=self.cadence)
-        rows = self._state_like(self.normalize(batch)).where(F.col("reading_datetime") >= ts_literal(kept_from))
+        rows = self._state_like(readings).where(F.col("reading_datetime") >= ts_literal(kept_from))
         added = self.state.append(rows)
         if not added.committed:
             return 0
@@ -94,8 +98,11 @@ class HourlyStream:
         return added.rows_written
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        """Run the stream with ``foreachBatch`` and a checkpoint of its progress."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        """Run the stream with ``foreachBatch`` and a checkpoint of its progress.
+
+        Rows are normalised inside the stream, so that only the columns of a reading are read.
+        """
+        writer = self.normalize(stream).writeStream.foreachBatch(self.add).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
