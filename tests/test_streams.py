@@ -1,12 +1,15 @@
 """Stored reads that follow a stream: late, repeated and earlier readings against the batch load."""
 
 import datetime as dt
+import threading
+from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import dec, multiset, ts
 from waterline.operators import loads as ld
 from waterline.session import work_path
+from waterline.streaming.alerts import AlertStream
 from waterline.streaming.daily import DailyStream
 from waterline.streaming.hourly import HourlyStream
 
@@ -50,3 +53,12 @@ def test_late_and_repeated_readings_replace_hourly_rows_and_no_state_is_rewritte
     assert stored < {r.path for r in job.state.manifest().collect()}
     got = [(r.reading_datetime, r.consumption) for r in job.table.read().collect()]
     assert multiset(got) == multiset([(ts("2024-02-01 23:00"), dec("2")), (ts("2024-02-02 00:00"), dec("18"))])
+
+
+def test_alert_tables_are_updated_side_by_side(spark):
+    both = threading.Barrier(2, timeout=60)
+    table = SimpleNamespace(normalize=lambda rows: rows, add=lambda batch, epoch: both.wait())
+    job = object.__new__(AlertStream)
+    job.out, job.hourly, job.daily, job.emitters = work_path(spark, "side-by-side"), {"A": table}, {"A": table}, {}
+    spark.range(1).write.parquet(f"{job.out}/rows")
+    job.start("A", spark.readStream.schema("id long").parquet(f"{job.out}/rows")).awaitTermination()

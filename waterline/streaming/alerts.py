@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,12 +101,16 @@ class AlertStream:
 
     def start(self, feed: str, stream: DataFrame, available_now: bool = True):
         """Follow one feed from where its last run stopped."""
+        spark = stream.sparkSession
+
         def process(batch: DataFrame, epoch: int) -> None:
-            for job in (self.hourly, self.daily):
-                if feed in job:
-                    job[feed].process(batch, epoch)
+            # The two tables don't depend on each other, so they are brought up to date side by side.
+            jobs = [tables[feed] for tables in (self.hourly, self.daily) if feed in tables]
+            with ThreadPoolExecutor(len(jobs)) as pool:
+                for done in [pool.submit(inheritable_thread_target(spark)(job.add), batch, epoch) for job in jobs]:
+                    done.result()
             for kind, emitter in self.emitters.items():
                 emitter.emit(self.raised[kind]())
 
-        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{self.out}/_alerts_{feed}")
+        writer = self.hourly[feed].normalize(stream).writeStream.foreachBatch(process).option("checkpointLocation", f"{self.out}/_alerts_{feed}")
         return (writer.trigger(availableNow=True) if available_now else writer).start()
