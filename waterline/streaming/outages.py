@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,13 @@ def merged(runs: Iterable[tuple[int, int]], pause: int) -> list[tuple[int, int]]
     return out
 
 
+def _runs(times: np.ndarray, pause: int) -> list[tuple[int, int]]:
+    """First and last of the times between which no pause is as long as ``pause``."""
+    times = np.sort(times)
+    breaks = np.flatnonzero(np.diff(times) >= pause)
+    return list(zip(times[np.r_[0, breaks + 1]].tolist(), times[np.r_[breaks, -1]].tolist()))
+
+
 def _gaps(runs: list[tuple[int, int]]) -> dict[int, int]:
     return {before[1]: after[0] for before, after in zip(runs, runs[1:])}
 
@@ -62,7 +70,7 @@ def _follow(pause: int, lateness: int) -> Callable:
     def follow(key: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(frames))
         old = list(zip(*state.get)) if state.exists else []
-        runs = merged([*old, *((t, t) for t in batch["read_at"].unique().tolist())], pause)
+        runs = merged([*old, *_runs(batch["read_at"].to_numpy(), pause)], pause)
         before, after = _gaps(old), _gaps(runs)
         changes = [(*key, seen, back, False) for seen, back in after.items() if before.get(seen) != back]
         changes += [(*key, seen, None, False) for seen in before if seen not in after]
